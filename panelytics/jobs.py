@@ -325,3 +325,130 @@ def growth_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
 def gdp_growth_summary(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     return earlier.gdp_growth_summary(p.src.economies, p.growth_gaps)
+
+
+# ---------------------------------------------------------------------------
+# Further analyses
+
+def rolling_price_mean(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_price_mean(Panel(spark, root).clean_prices)
+
+
+def food_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.food_price_index(Panel(spark, root).annual_prices)
+
+
+def seasonal_price_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.seasonal_price_profile(Panel(spark, root).clean_prices)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_price_quantiles(Panel(spark, root).clean_prices)
+
+
+def approx_distinct_regions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_regions(Panel(spark, root).clean_prices)
+
+
+def approx_wage_median(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.approx_wage_median(p.clean_payroll, p.src.industries)
+
+
+def gdp_wage_correlation(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.gdp_wage_correlation(questions.gdp_response_alignment(p.mart, p.macro))
+
+
+def price_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_trend_forecast(Panel(spark, root).annual_prices)
+
+
+def wage_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wage_trend_forecast(Panel(spark, root).annual_wages)
+
+
+def product_growth_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_growth_clusters(questions.product_mean_ratios(Panel(spark, root).mart))
+
+
+def industry_wage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.industry_wage_clusters(Panel(spark, root).annual_wages)
+
+
+def regional_purchasing_power(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.regional_purchasing_power(
+        p.clean_payroll, marts.regional_annual_prices(p.clean_prices, p.src.categories))
+
+
+def headcount_weighted_wages(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.headcount_weighted_wages(p.clean_payroll, p.src.industries, p.annual_wages)
+
+
+def food_basket_cost(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.food_basket_cost(p.clean_prices, p.annual_wages)
+
+
+def industry_wage_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.industry_wage_ranking(Panel(spark, root).annual_wages)
+
+
+def product_name_search(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return analytics.product_name_search(p.src.categories, p.clean_prices)
+
+
+def compound_price_growth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.compound_price_growth(Panel(spark, root).annual_prices)
+
+
+def wage_decline_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wage_decline_streaks(Panel(spark, root).annual_wages)
+
+
+def wage_gap_to_average(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wage_gap_to_average(Panel(spark, root).annual_wages)
+
+
+def macro_continent_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = Panel(spark, root).src
+    return analytics.macro_continent_summary(s.economies, s.countries)
+
+
+def gdp_per_capita_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gdp_per_capita_ranking(Panel(spark, root).macro)
+
+
+def gdp_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.gdp_gap_fill(Panel(spark, root).src.economies)
+
+
+# ---------------------------------------------------------------------------
+# Data-quality reports
+
+def price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return quality.price_volatility(p.clean_prices, p.src.categories)
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_outliers(Panel(spark, root).clean_prices)
+
+
+def price_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_series_gaps(Panel(spark, root).clean_prices)
+
+
+def payroll_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payroll_coverage(Panel(spark, root).clean_payroll)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(Panel(spark, root).src.prices)
+
+
+def revision_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.revision_report(Panel(spark, root).src.prices)

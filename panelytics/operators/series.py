@@ -60,34 +60,30 @@ def decline_streaks(df: DataFrame, key: str, period: str, value: str) -> DataFra
 
 
 def linear_trend(df: DataFrame, keys: Sequence[str], x: str, y: str, min_points: int = 3) -> DataFrame:
-    """Least-squares line ``y = a + b x`` per entity with ``r2``, from summed moments.
-
-    One aggregation (map-side combinable) collects n, sums and cross sums; the
-    fit is closed form.  ``x`` is centred on the entity's mean by a second
-    pass over the moments, which keeps the arithmetic well conditioned for
-    calendar years.  ``r2`` is NULL when ``y`` is constant.
+    """Least-squares line ``y = intercept + slope * x`` per entity, with ``r2``.
+
+    ``x`` and ``y`` are centred on the entity's means (window averages, so
+    NULL keys form their own entity), then one aggregation collects the
+    centred sums of squares and products; the fit is closed form.  Centring
+    keeps the arithmetic well conditioned for calendar years.  ``r2`` is NULL
+    when ``y`` is constant.  Entities with fewer than ``min_points`` points
+    are dropped.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    means = df.groupBy(*keys).agg(
-        F.count(ys).alias("n"), F.avg(xs).alias("_mx"), F.avg(ys).alias("_my"),
-        F.max(F.col(x)).alias("last_x"))
-    centred = (df.join(means, list(keys))
-               .withColumn("_dx", xs - F.col("_mx"))
-               .withColumn("_dy", ys - F.col("_my")))
+    w = Window.partitionBy(*keys)
+    centred = (df.where(xs.isNotNull() & ys.isNotNull())
+               .withColumn("_mx", F.avg(xs).over(w)).withColumn("_my", F.avg(ys).over(w))
+               .withColumn("_dx", xs - F.col("_mx")).withColumn("_dy", ys - F.col("_my")))
     moments = centred.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("_mx").alias("_mx"), F.first("_my").alias("_my"),
-        F.first("last_x").alias("last_x"),
+        F.count(F.lit(1)).alias("n"), F.first("_mx").alias("_mx"), F.first("_my").alias("_my"),
+        F.max(F.col(x)).alias("last_x"),
         F.sum(F.col("_dx") * F.col("_dx")).alias("_sxx"),
         F.sum(F.col("_dx") * F.col("_dy")).alias("_sxy"),
         F.sum(F.col("_dy") * F.col("_dy")).alias("_syy"))
-    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
-    fitted = (moments.where(F.col("n") >= min_points)
-              .withColumn("slope", slope)
-              .withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
-              .withColumn("r2", F.when(F.col("_syy") > 0,
-                                       F.lit(1.0) - (F.col("_syy") - F.col("slope") * F.col("_sxy"))
-                                       / F.col("_syy"))))
-    return fitted
+    return (moments.where(F.col("n") >= min_points)
+            .withColumn("slope", F.try_divide(F.col("_sxy"), F.col("_sxx")))
+            .withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
+            .withColumn("r2", F.when(F.col("_syy") > 0, F.col("slope") * F.col("_sxy") / F.col("_syy"))))
 
 
 def flag_condition(c: Column) -> Column:
