@@ -18,9 +18,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.plans import analytics, cleaning, earlier, marts, quality, questions
+from panelytics.plans import analytics, cleaning, earlier, marts, quality, questions, refresh, reports
 from panelytics.session import apply_job_conf, shared_dir
-from panelytics.sources.tables import Sources, read_stored, write_table
+from panelytics.sources.tables import Sources, read_stored, read_table, write_table
+from panelytics.streaming import feeds
 
 
 class Panel:
@@ -452,3 +453,92 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.revision_report(Panel(spark, root).src.prices)
+
+
+# ---------------------------------------------------------------------------
+# Streaming and incremental jobs
+#
+# The feed folder is ``root``; only the feed's own file is streamed.  Each job
+# keeps its checkpoint, change log and results below its own folder in the
+# shared folder, so running it again resumes where it stopped.
+
+def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    read_table(spark, p.root, "prices")  # fail early on a schema mismatch
+    clean, quarantined = feeds.ingest_price_stream(
+        spark, p.root, p.src.categories, p.table_root("stream_prices"), file_pattern="prices.parquet")
+    p.store(quarantined, "stream_price_quarantine")
+    return p.store(clean, "stream_clean_prices", partition_by=["price_year"]).select(
+        *cleaning.PRICE_COLUMNS, F.col("price_year").cast("int"))
+
+
+def stream_payroll_ingest(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    s = p.src
+    read_table(spark, p.root, "payroll")
+    clean, quarantined = feeds.ingest_payroll_stream(
+        spark, p.root, s.industries, s.value_types, s.calculations,
+        p.table_root("stream_payroll"), file_pattern="payroll.parquet")
+    p.store(quarantined, "stream_payroll_quarantine")
+    stored = p.store(clean, "stream_clean_payroll", partition_by=["payroll_year"])
+    return stored.select(*[F.col(c).cast("int") if c == "payroll_year" else F.col(c)
+                           for c in cleaning.PAYROLL_COLUMNS])
+
+
+def stream_late_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    alerts = feeds.late_price_alert_stream(spark, p.root, p.table_root("stream_late_alerts"),
+                                           file_pattern="prices.parquet")
+    return p.store(alerts, "late_price_alerts")
+
+
+def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return feeds.annual_price_stream(spark, p.root, p.src.categories,
+                                     p.table_root("stream_annual_prices"),
+                                     file_pattern="prices.parquet")
+
+
+def stream_weekly_prices(spark: SparkSession, root: str) -> DataFrame:
+    p = Panel(spark, root)
+    return feeds.weekly_price_stream(spark, p.root, p.src.categories,
+                                     p.table_root("stream_weekly_prices"),
+                                     file_pattern="prices.parquet")
+
+
+def refresh_wage_price_mart(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
+    """Bring the stored mart up to date in ``runs`` delivery-time slices, then return it."""
+    p = Panel(spark, root)
+    s = p.src
+    table_root = p.table_root("refreshed_mart")
+    for prices_upto, payroll_upto in refresh.delivery_cuts(s.prices, s.payroll, runs):
+        refresh.refresh_mart(spark, s.prices, s.payroll, s.categories, s.industries,
+                             s.value_types, s.calculations, table_root,
+                             prices_upto=prices_upto, payroll_upto=payroll_upto)
+    return read_stored(spark, table_root)
+
+
+# ---------------------------------------------------------------------------
+# End-to-end reports
+
+def research_report_current(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store both marts, then answer the five questions from the stored tables."""
+    p = Panel(spark, root)
+    mart = p.store(p.mart, "mart")
+    macro = p.store(p.macro, "macro")
+    mart.createOrReplaceTempView("mart")
+    macro.createOrReplaceTempView("macro")
+    return reports.current_report(mart, macro)
+
+
+def research_report_earlier(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier analysis: named views, its two stored tables and its five answers."""
+    p = Panel(spark, root)
+    p.wages_by_label.createOrReplaceTempView("wages_by_label")
+    p.observations.createOrReplaceTempView("price_observations")
+    p.wage_changes.createOrReplaceTempView("wage_changes")
+    p.growth_gaps.createOrReplaceTempView("growth_gaps")
+    p.store(marts.wage_change_mart(p.product_prices, p.wage_changes), "wage_change_mart")
+    p.store(marts.macro_growth_mart(p.src.economies, p.src.countries), "macro_growth")
+    return reports.earlier_report(p.wages_by_label, p.annual_prices, p.product_prices,
+                                  p.growth_gaps, p.src.economies)

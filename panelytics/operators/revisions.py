@@ -13,16 +13,20 @@ every task before it reaches one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: list[str]) -> DataFrame:
     """One row per ``key``: the row that is largest by ``order_by`` (NULL lowest).
 
-    All columns are copied unchanged and keep their original order.
+    ``key`` is a column name or a list of them.  All columns are copied
+    unchanged and keep their original order.
     """
-    others = [c for c in df.columns if c != key and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + others]).alias("_v")
-    latest = df.groupBy(key).agg(F.max(packed).alias("_v"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in df.columns])
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c not in order_by]
+    packed = F.struct(*[F.col(c) for c in list(order_by) + others])
+    latest = df.groupBy(*keys).agg(F.max(packed).alias("_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns])

@@ -106,15 +106,20 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def _commits(spark: SparkSession, table_root: str) -> list:
     path = f"{table_root}/_commits"
-    try:
-        return (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-    except Exception as exc:  # a table that was never committed has no commit folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    if not path_exists(spark, path):
+        return []
+    return (spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
+            .orderBy(F.col("version").desc()).limit(1).collect())
 
 
 def latest_commit(spark: SparkSession, table_root: str) -> dict | None:
