@@ -15,10 +15,12 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelytics.plans import analytics, cleaning, earlier, marts, quality, questions, refresh, reports
+from panelytics.functions.calendar import year_utc
 from panelytics.session import apply_job_conf, shared_dir
 from panelytics.sources.tables import Sources, read_stored, read_table, write_table
 from panelytics.streaming import feeds
@@ -117,11 +119,24 @@ def merge_payroll_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Store current valid prices partitioned by ``price_year``; invalid ones go to quarantine."""
-    p = Panel(spark, root)
-    p.store(cleaning.quarantined_prices(p.current_prices, p.src.categories), "price_quarantine")
-    return p.store(p.clean_prices, "clean_prices", partition_by=["price_year"]).select(
-        *cleaning.PRICE_COLUMNS, F.col("price_year").cast("int"))
+    """Store current valid prices partitioned by ``price_year``; invalid ones go to quarantine.
+
+    The feed is merged and labelled once; the labelled rows are kept (memory,
+    spilling to disk) while both outputs are written, and recomputed from
+    their lineage if an executor holding them is lost.
+    """
+    p = Panel(spark, root)
+    labelled = cleaning.labelled_prices(p.current_prices, p.src.categories).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        p.store(labelled.where(F.col("reason").isNotNull()).select(*cleaning.PRICE_COLUMNS, "reason"),
+                "price_quarantine")
+        clean = (labelled.where(F.col("reason").isNull())
+                 .select(*cleaning.PRICE_COLUMNS, year_utc("date_from").alias("price_year")))
+        stored = p.store(clean, "clean_prices", partition_by=["price_year"])
+    finally:
+        labelled.unpersist()
+    return stored.select(*cleaning.PRICE_COLUMNS, F.col("price_year").cast("int"))
 
 
 def quarantine_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -130,11 +145,18 @@ def quarantine_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_payroll(spark: SparkSession, root: str) -> DataFrame:
+    """Store current valid payroll rows partitioned by ``payroll_year``; invalid ones go to quarantine."""
     p = Panel(spark, root)
     s = p.src
-    p.store(cleaning.quarantined_payroll(p.current_payroll, s.industries, s.value_types,
-                                         s.calculations), "payroll_quarantine")
-    stored = p.store(p.clean_payroll, "clean_payroll", partition_by=["payroll_year"])
+    labelled = cleaning.labelled_payroll(p.current_payroll, s.industries, s.value_types,
+                                         s.calculations).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        p.store(labelled.where(F.col("reason").isNotNull())
+                .select(*cleaning.PAYROLL_COLUMNS, "reason"), "payroll_quarantine")
+        stored = p.store(labelled.where(F.col("reason").isNull()).select(*cleaning.PAYROLL_COLUMNS),
+                         "clean_payroll", partition_by=["payroll_year"])
+    finally:
+        labelled.unpersist()
     return stored.select(*[F.col(c).cast("int") if c == "payroll_year" else F.col(c)
                            for c in cleaning.PAYROLL_COLUMNS])
 

@@ -18,7 +18,6 @@ from panelytics.functions.exact import MONEY, exact, exact_mean, ratio, whole_un
 from panelytics.operators.clustering import kmeans
 from panelytics.operators.series import decline_streaks, linear_trend, with_previous
 from panelytics.plans.marts import FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, WAGE_VALUE_TYPE
-from panelytics.sources.tables import small_side
 
 WEEK_SECONDS = 7 * 86_400
 
@@ -87,7 +86,7 @@ def approx_distinct_regions(clean_prices: DataFrame, rsd: float = 0.01) -> DataF
 def approx_wage_median(clean_payroll: DataFrame, industries: DataFrame,
                        accuracy: int = 10_000) -> DataFrame:
     """Approximate median wage per year and industry beside the exact unrounded mean."""
-    names = small_side(industries.select("code", F.col("name").alias("industry")))
+    names = industries.select("code", F.col("name").alias("industry"))
     rows = (clean_payroll.where((F.col("value_type_code") == WAGE_VALUE_TYPE)
                                 & (F.col("calculation_code") == FULL_TIME_CALCULATION))
             .join(names, F.col("industry_branch_code") == F.col("code")))
@@ -181,7 +180,7 @@ def regional_purchasing_power(clean_payroll: DataFrame, regional_prices: DataFra
 def headcount_weighted_wages(clean_payroll: DataFrame, industries: DataFrame,
                              annual_wages: DataFrame) -> DataFrame:
     """Head-count weighted yearly industry wage beside the unweighted mean."""
-    names = small_side(industries.select("code", F.col("name").alias("industry")))
+    names = industries.select("code", F.col("name").alias("industry"))
     rows = (clean_payroll.where(F.col("calculation_code") == FULL_TIME_CALCULATION)
             .join(names, F.col("industry_branch_code") == F.col("code")))
     cells = (rows.groupBy("industry", "payroll_year", "payroll_quarter", "region_code")
@@ -275,8 +274,7 @@ def wage_gap_to_average(annual_wages: DataFrame) -> DataFrame:
 
 def macro_continent_summary(economies: DataFrame, countries: DataFrame) -> DataFrame:
     """Total GDP, population and GDP per head per continent (as stored) and year."""
-    continents = small_side(countries.where(F.col("continent").isNotNull())
-                            .select("country", "continent"))
+    continents = countries.where(F.col("continent").isNotNull()).select("country", "continent")
     rows = economies.join(continents, "country")
     both = F.col("gdp").isNotNull() & F.col("population").isNotNull() & (F.col("population") > 0)
     return (rows.groupBy("continent", "year")

@@ -21,7 +21,6 @@ from panelytics.functions.exact import MONEY, exact
 from panelytics.operators.revisions import latest_per_key
 from panelytics.operators.validation import label_rows
 from panelytics.sources.schemas import PAYROLL_TIE_ORDER, PRICE_TIE_ORDER
-from panelytics.sources.tables import small_side
 
 PRICE_COLUMNS = ["id", "value", "category_code", "date_from", "date_to", "region_code",
                  "recorded_at", "note"]
@@ -42,8 +41,7 @@ def current_payroll(payroll: DataFrame) -> DataFrame:
 
 
 def _codes(code_list: DataFrame, alias: str) -> DataFrame:
-    return small_side(code_list.select(F.col("code").alias(alias)).where(F.col(alias).isNotNull())
-                      .distinct())
+    return code_list.select(F.col("code").alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
 def labelled_prices(current: DataFrame, categories: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def quarantined_payroll(current: DataFrame, industries: DataFrame, value_types:
 def price_observations(clean: DataFrame, categories: DataFrame,
                        extra: tuple[str, ...] = ()) -> DataFrame:
     """Each clean observation with its year, product attributes and 2-place price."""
-    cats = small_side(categories.select("code", "name", "price_value", "price_unit"))
+    cats = categories.select("code", "name", "price_value", "price_unit")
     return (clean.join(cats, F.col("category_code") == F.col("code"))
             .select("id", F.col("price_year").alias("year"), F.col("name").alias("product"),
                     F.col("price_value").alias("pack_size"), F.col("price_unit").alias("unit"),
@@ -136,7 +134,7 @@ def unknown_code_report(prices: DataFrame, payroll: DataFrame, categories: DataF
         counts = (df.where(F.col(column).isNotNull())
                   .groupBy(F.col(column).alias("_code")).agg(F.count(F.lit(1)).alias("row_count")))
         known = code_list.select(F.col("code").alias("_known")).where(F.col("_known").isNotNull())
-        return (counts.join(small_side(known.distinct()), F.col("_code") == F.col("_known"),
+        return (counts.join(known.distinct(), F.col("_code") == F.col("_known"),
                             "left_anti")
                 .select(F.lit(label).alias("source_column"),
                         F.col("_code").cast("string").alias("code"), "row_count"))
@@ -155,7 +153,7 @@ def unknown_code_report(prices: DataFrame, payroll: DataFrame, categories: DataF
 
 def validate_economies(economies: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per (country, year, issue) for macro rows unfit for per-head or growth figures."""
-    known = small_side(countries.select(F.col("country").alias("_known")).distinct())
+    known = countries.select(F.col("country").alias("_known")).distinct()
     flagged = economies.join(known, F.col("country") == F.col("_known"), "left")
     issues = F.array_compact(F.array(
         F.when(F.col("gdp").isNull(), F.lit("null_gdp")),

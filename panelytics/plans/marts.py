@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.exact import exact_mean, ratio
 from panelytics.operators.series import with_previous
-from panelytics.sources.tables import small_side
 
 PACK = ["product", "pack_size", "unit"]
 
@@ -33,9 +32,9 @@ HEADCOUNT_VALUE_TYPE = 4206
 
 
 def _with_product(clean_prices: DataFrame, categories: DataFrame) -> DataFrame:
-    cats = small_side(categories.select(
+    cats = categories.select(
         F.col("code"), F.col("name").alias("product"), F.col("price_value").alias("pack_size"),
-        F.col("price_unit").alias("unit")))
+        F.col("price_unit").alias("unit"))
     return clean_prices.join(cats, F.col("category_code") == F.col("code"))
 
 
@@ -62,7 +61,7 @@ def _wage_rows(clean_payroll: DataFrame, industries: DataFrame, value_type: int,
     rows = clean_payroll.where(F.col("value_type_code") == value_type)
     if calculation is not None:
         rows = rows.where(F.col("calculation_code") == calculation)
-    names = small_side(industries.select("code", F.col("name").alias("industry")))
+    names = industries.select("code", F.col("name").alias("industry"))
     return rows.join(names, F.col("industry_branch_code") == F.col("code"))
 
 
@@ -107,8 +106,7 @@ def wage_price_mart(wages: DataFrame, prices: DataFrame) -> DataFrame:
 
 def macro_mart(economies: DataFrame, countries: DataFrame, continent: str = "Europe") -> DataFrame:
     """One continent's yearly GDP, population and GDP per head, NULLs kept."""
-    members = small_side(countries.where(F.col("continent") == continent)
-                         .select("country").distinct())
+    members = countries.where(F.col("continent") == continent).select("country").distinct()
     return (economies.join(members, "country")
             .select("country", "year", "gdp", "population",
                     ratio("gdp", "population").alias("gdp_per_capita")))
@@ -123,8 +121,7 @@ def macro_growth_mart(economies: DataFrame, countries: DataFrame,
     has no change.  Filtering on the continent first is equivalent because
     the window is per country.
     """
-    members = small_side(countries.where(F.col("continent") == continent)
-                         .select("country").distinct())
+    members = countries.where(F.col("continent") == continent).select("country").distinct()
     panel = economies.join(members, "country").select("country", "year", "gdp", "gini",
                                                      "population")
     with_prev = with_previous(panel, ["country"], "year", {"prev_gdp": "gdp"})
@@ -137,9 +134,9 @@ def annual_wages_by_label(clean_payroll: DataFrame, industries: DataFrame,
                           value_types: DataFrame,
                           label: str = "Průměrná hrubá mzda na zaměstnance") -> DataFrame:
     """Mean wage per (year, industry), indicator chosen by its label, all bases, whole units."""
-    chosen = small_side(value_types.where(F.col("name") == label)
-                        .select(F.col("code").alias("_type")).distinct())
-    names = small_side(industries.select("code", F.col("name").alias("industry")))
+    chosen = (value_types.where(F.col("name") == label)
+              .select(F.col("code").alias("_type")).distinct())
+    names = industries.select("code", F.col("name").alias("industry"))
     rows = (clean_payroll.join(chosen, F.col("value_type_code") == F.col("_type"))
             .join(names, F.col("industry_branch_code") == F.col("code")))
     return (rows.groupBy(F.col("payroll_year").alias("year"), "industry")

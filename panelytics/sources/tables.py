@@ -4,6 +4,9 @@
   fails when the file's schema differs.
 * :func:`small_side` decides whether a join side may be broadcast: only when
   a bounded count proves it small; otherwise the join stays a shuffle join.
+  :class:`Sources` applies it once to each code list it reads, and Spark
+  carries the broadcast mark through projections, filters and ``distinct``
+  into every join the code list takes part in.
 * :func:`write_table` / :func:`read_stored` store a derived table as a new
   version folder and publish it with a commit record, so a rerun replaces the
   table for readers without deleting what an earlier run wrote, and a run that
@@ -71,11 +74,17 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
+# Tables that are code lists or reference lists: small by nature, and joined
+# to the facts by broadcast once a bounded count has confirmed their size.
+CODE_LISTS = frozenset({"industries", "value_types", "calculations", "categories", "countries"})
+
+
 class Sources:
     """The raw tables below one folder, read once per job and shared by its steps.
 
     Reusing the same DataFrame objects lets Spark reuse identical scans and
-    exchanges when one plan reads a table twice.
+    exchanges when one plan reads a table twice.  Code lists are checked with
+    :func:`small_side` when first read.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, verify: bool = True):
@@ -86,7 +95,8 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, verify=self.verify)
+            df = read_table(self.spark, self.root, name, verify=self.verify)
+            self._cache[name] = small_side(df) if name in CODE_LISTS else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
