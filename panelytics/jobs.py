@@ -46,7 +46,9 @@ class Panel:
 
     @cached_property
     def clean_prices(self) -> DataFrame:
-        return cleaning.clean_prices(self.current_prices, self.src.categories)
+        """Clean price rows for the analyses, merged without the free-text note."""
+        return cleaning.clean_prices(cleaning.current_prices(self.src.prices, with_note=False),
+                                     self.src.categories)
 
     @cached_property
     def clean_payroll(self) -> DataFrame:

@@ -29,9 +29,18 @@ PAYROLL_COLUMNS = ["id", "value", "value_type_code", "unit_code", "calculation_c
                    "published_at"]
 
 
-def current_prices(prices: DataFrame) -> DataFrame:
-    """One row per price id: the latest delivery, ties broken by value, dates, codes, note."""
-    return latest_per_key(prices.select(*PRICE_COLUMNS), "id", ["recorded_at"] + PRICE_TIE_ORDER)
+def current_prices(prices: DataFrame, *, with_note: bool = True) -> DataFrame:
+    """One row per price id: the latest delivery, ties broken by value, dates, codes, note.
+
+    ``with_note=False`` leaves the collector's note out of the merge.  The note
+    is the last tie-breaker, so rows that tie on everything before it agree on
+    every other column and the result is the same apart from the missing
+    note; the shuffle on ``id`` then carries no free text, which matters
+    because notes can run to thousands of characters.
+    """
+    columns = PRICE_COLUMNS if with_note else [c for c in PRICE_COLUMNS if c != "note"]
+    ties = PRICE_TIE_ORDER if with_note else [c for c in PRICE_TIE_ORDER if c != "note"]
+    return latest_per_key(prices.select(*columns), "id", ["recorded_at"] + ties)
 
 
 def current_payroll(payroll: DataFrame) -> DataFrame:
@@ -59,15 +68,25 @@ def labelled_prices(current: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def clean_prices(current: DataFrame, categories: DataFrame) -> DataFrame:
-    """Valid current price rows plus ``price_year`` (UTC year of ``date_from``)."""
+    """Valid current price rows plus ``price_year`` (UTC year of ``date_from``).
+
+    Keeps the price columns ``current`` carries (all of them, or all but the
+    note when it was merged without one).
+    """
     labelled = labelled_prices(current, categories)
     return (labelled.where(F.col("reason").isNull())
-            .select(*PRICE_COLUMNS, year_utc("date_from").alias("price_year")))
+            .select(*_present(PRICE_COLUMNS, current), year_utc("date_from").alias("price_year")))
 
 
 def quarantined_prices(current: DataFrame, categories: DataFrame) -> DataFrame:
     labelled = labelled_prices(current, categories)
-    return labelled.where(F.col("reason").isNotNull()).select(*PRICE_COLUMNS, "reason")
+    return labelled.where(F.col("reason").isNotNull()).select(*_present(PRICE_COLUMNS, current),
+                                                              "reason")
+
+
+def _present(columns: list[str], df: DataFrame) -> list[str]:
+    have = set(df.columns)
+    return [c for c in columns if c in have]
 
 
 def labelled_payroll(current: DataFrame, industries: DataFrame, value_types: DataFrame,

@@ -96,7 +96,7 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
 
     year_df = spark.createDataFrame([(y,) for y in years], "year int")
     cur_prices = _current_in_years(prices, "recorded_at", price_year, year_df, p_hi,
-                                   cleaning.current_prices)
+                                   lambda df: cleaning.current_prices(df, with_note=False))
     clean_p = (cleaning.clean_prices(cur_prices, categories)
                .join(F.broadcast(year_df.withColumnRenamed("year", "price_year")), "price_year",
                      "left_semi"))
