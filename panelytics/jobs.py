@@ -19,7 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.plans import analytics, cleaning, earlier, marts, quality, questions, refresh, reports
+from panelytics.plans import (analytics, cleaning, earlier, growth, marts, quality, questions, refresh,
+                              reports)
 from panelytics.functions.calendar import year_utc
 from panelytics.session import apply_job_conf, shared_dir
 from panelytics.sources.tables import Sources, read_stored, read_table, write_table
@@ -451,6 +452,35 @@ def gdp_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return analytics.gdp_gap_fill(Panel(spark, root).src.economies)
 
 
+# ---------------------------------------------------------------------------
+# Growth compared across products, regions and industries
+
+def wage_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Per pack: how strongly its yearly price growth follows mean-wage growth."""
+    p = Panel(spark, root)
+    return growth.wage_price_elasticity(p.annual_wages, p.annual_prices)
+
+
+def regional_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and pack: spread of regional mean prices (max/min ratio, coefficient of variation)."""
+    p = Panel(spark, root)
+    return growth.regional_price_dispersion(
+        marts.regional_annual_prices(p.clean_prices, p.src.categories))
+
+
+def industry_headcount_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and industry: change of its head-count share beside its wage change."""
+    p = Panel(spark, root)
+    return growth.industry_headcount_shift(
+        marts.annual_headcounts(p.clean_payroll, p.src.industries), p.annual_wages)
+
+
+def price_index_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Chained and fixed-base food price indices next to the geometric index."""
+    p = Panel(spark, root)
+    return growth.price_index_chain(p.annual_prices, analytics.food_price_index(p.annual_prices))
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 

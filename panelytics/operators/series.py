@@ -37,6 +37,16 @@ def with_next(df: DataFrame, keys: Sequence[str], period: str,
     return df
 
 
+def period_steps(df: DataFrame, period: str) -> DataFrame:
+    """Each distinct non-NULL ``period`` of ``df`` with the one before it as ``prev_<period>``.
+
+    The first period gets NULL.  The window is unpartitioned, but it runs over
+    one row per period, so it is bounded by the number of periods.
+    """
+    periods = df.select(period).where(F.col(period).isNotNull()).distinct()
+    return periods.withColumn(f"prev_{period}", F.lag(period).over(Window.orderBy(period)))
+
+
 def decline_streaks(df: DataFrame, key: str, period: str, value: str) -> DataFrame:
     """Per entity: longest run of consecutive declines, end year of the latest longest run, total declines.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.calendar import week_start
 from panelytics.functions.exact import MONEY, exact, exact_mean, ratio, whole_units
+from panelytics.functions.moments import pearson
 from panelytics.operators.clustering import kmeans
 from panelytics.operators.series import decline_streaks, linear_trend, with_previous
 from panelytics.plans.marts import FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, WAGE_VALUE_TYPE
@@ -106,12 +107,11 @@ def gdp_wage_correlation(alignment: DataFrame, min_years: int = 3) -> DataFrame:
         parts.append(both.groupBy("response_lag").agg(
             F.lit(measure).alias("measure"),
             F.count(F.lit(1)).alias("n_years"),
-            F.corr(x, y).alias("_r"),
-            F.stddev_pop(x).alias("_sx"), F.stddev_pop(y).alias("_sy")))
+            pearson(x, y).alias("_r")))
     out = parts[0].unionByName(parts[1])
-    defined = (F.col("n_years") >= min_years) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
     return out.select("measure", F.col("response_lag").cast("int").alias("response_lag"),
-                      "n_years", F.when(defined, F.col("_r")).alias("correlation"))
+                      "n_years", F.when(F.col("n_years") >= min_years, F.col("_r"))
+                      .alias("correlation"))
 
 
 def _forecast(fitted: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import pytest
 
 from panelytics import jobs
-from panelytics.plans import (analytics_sql, cleaning_sql, earlier_sql, marts_sql, quality_sql,
-                              questions_sql)
+from panelytics.plans import (analytics_sql, cleaning_sql, earlier_sql, growth_sql, marts_sql,
+                              quality_sql, questions_sql)
 from panelytics.streaming import feeds_sql
 from panelytics.testing import compare, duckdb_rows
 
@@ -86,6 +86,12 @@ CASES = {
     "gdp_per_capita_ranking": (jobs.gdp_per_capita_ranking,
                                analytics_sql.GDP_PER_CAPITA_RANKING_SQL),
     "gdp_gap_fill": (jobs.gdp_gap_fill, analytics_sql.GDP_GAP_FILL_SQL),
+    "wage_price_elasticity": (jobs.wage_price_elasticity, growth_sql.WAGE_PRICE_ELASTICITY_SQL),
+    "regional_price_dispersion": (jobs.regional_price_dispersion,
+                                  growth_sql.REGIONAL_PRICE_DISPERSION_SQL),
+    "industry_headcount_shift": (jobs.industry_headcount_shift,
+                                 growth_sql.INDUSTRY_HEADCOUNT_SHIFT_SQL),
+    "price_index_chain": (jobs.price_index_chain, growth_sql.PRICE_INDEX_CHAIN_SQL),
     "price_volatility": (jobs.price_volatility, quality_sql.PRICE_VOLATILITY_SQL),
     "price_outliers": (jobs.price_outliers, quality_sql.PRICE_OUTLIERS_SQL),
     "price_series_gaps": (jobs.price_series_gaps, quality_sql.PRICE_SERIES_GAPS_SQL),
