@@ -481,6 +481,11 @@ def price_index_chain(spark: SparkSession, root: str) -> DataFrame:
     return growth.price_index_chain(p.annual_prices, analytics.food_price_index(p.annual_prices))
 
 
+def wage_dispersion_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: spread of industry wages (max/min ratio, coefficient of variation) and its change."""
+    return growth.wage_dispersion_by_year(Panel(spark, root).annual_wages)
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 
@@ -505,6 +510,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_report(Panel(spark, root).src.prices)
 
 
+def price_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and pack: yearly mean of first-delivered values beside the current yearly mean."""
+    p = Panel(spark, root)
+    return quality.price_revision_impact(p.src.prices, p.src.categories)
+
+
 def revision_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.revision_report(Panel(spark, root).src.prices)
 

@@ -8,6 +8,8 @@
   count, its change, and the industry's wage change beside it.
 * :func:`price_index_chain` - chained and fixed-base food price indices next
   to the geometric index.
+* :func:`wage_dispersion_by_year` - per year, how far industry wages lie
+  apart and how that spread changed.
 
 Everything here starts from the yearly tables (packs x years, regions x packs
 x years, industries x years), which the map-side combined aggregations in
@@ -179,3 +181,28 @@ def price_index_chain(annual_prices: DataFrame, geometric_index: DataFrame) -> D
     return (chained.join(fixed, "year", "left").join(geometric, "year", "left")
             .select("year", "n_linked", "link_ratio", "chained_index", "fixed_base_index",
                     "geometric_index"))
+
+
+def wage_dispersion_by_year(annual_wages: DataFrame) -> DataFrame:
+    """Per year: spread of the industry wages and its change since the previous year.
+
+    ``max_min_ratio`` is the best-paid industry's wage over the worst-paid's
+    (NULL when the lowest is 0); ``cv`` is the population standard deviation
+    of the wages over their mean; ``cv_change`` is ``cv`` minus that of the
+    previous year with wages (NULL for the first year and for wages without
+    a year).
+    """
+    value = F.col("wage").cast("double")
+    yearly = (annual_wages.where(F.col("wage").isNotNull()).groupBy("year")
+              .agg(F.count(F.lit(1)).alias("n_industries"),
+                   F.min("wage").alias("min_wage"), F.max("wage").alias("max_wage"),
+                   exact_mean("wage").alias("mean_wage"),
+                   F.stddev_pop(value).alias("_sd"), F.avg(value).alias("_mean"))
+              .select("year", "n_industries", "min_wage", "max_wage", "mean_wage",
+                      ratio("max_wage", "min_wage").alias("max_min_ratio"),
+                      F.when(F.col("_mean") > 0, F.col("_sd") / F.col("_mean")).alias("cv")))
+    prev = yearly.select(F.col("year").alias("prev_year"), F.col("cv").alias("_prev_cv"))
+    return (yearly.join(period_steps(yearly, "year"), "year", "left")
+            .join(prev, "prev_year", "left")
+            .select("year", "n_industries", "min_wage", "max_wage", "mean_wage", "max_min_ratio",
+                    "cv", (F.col("cv") - F.col("_prev_cv")).alias("cv_change")))

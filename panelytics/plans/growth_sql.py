@@ -100,3 +100,18 @@ FROM chain ch
 LEFT JOIN fixed f ON f.year = ch.year
 LEFT JOIN geometric g ON g.year = ch.year
 WINDOW w AS (ORDER BY ch.year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""")
+
+WAGE_DISPERSION_BY_YEAR_SQL = compose(["annual_wages"], f"""
+SELECT * FROM (
+WITH yearly AS (
+    SELECT year, count(*) AS n_industries, min(wage) AS min_wage, max(wage) AS max_wage,
+           {exact_mean('wage')} AS mean_wage, {ratio('max(wage)', 'min(wage)')} AS max_min_ratio,
+           CASE WHEN avg(CAST(wage AS DOUBLE)) > 0
+                THEN stddev_pop(CAST(wage AS DOUBLE)) / avg(CAST(wage AS DOUBLE)) END AS cv
+    FROM annual_wages WHERE wage IS NOT NULL GROUP BY year),
+wage_steps AS (
+    SELECT year, lag(year) OVER (ORDER BY year) AS prev_year FROM yearly WHERE year IS NOT NULL)
+SELECT y.*, y.cv - p.cv AS cv_change
+FROM yearly y
+LEFT JOIN wage_steps s ON s.year = y.year
+LEFT JOIN yearly p ON p.year = s.prev_year)""")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.functions.calendar import DAY_MICROS, week_start, year_utc
+from panelytics.functions.exact import MONEY, exact_mean
 from panelytics.operators.quantiles import exact_median
-from panelytics.plans.marts import FULL_TIME_CALCULATION, WAGE_VALUE_TYPE, _with_product
+from panelytics.plans import cleaning
+from panelytics.plans.marts import FULL_TIME_CALCULATION, PACK, WAGE_VALUE_TYPE, _with_product
 from panelytics.sources.schemas import PRICE_TIE_ORDER
 
 LATE_AFTER_DAYS = 28
@@ -99,3 +101,42 @@ def revision_report(prices: DataFrame) -> DataFrame:
                          first_value.alias("first_value"), current_value.alias("current_value"),
                          (~first_value.eqNullSafe(current_value)).alias("value_changed"))
 
+
+def price_revision_impact(prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per year and pack: the yearly mean of first-delivered values beside that of current ones.
+
+    An id's first version is its earliest delivery (ties: smallest value, then
+    the other columns, NULL lowest); its current version is the one the clean
+    tables use.  Both versions pass the same validation rules and are averaged
+    like the yearly prices, each in the year of its own ``date_from``, so
+    ``current_price`` equals the published yearly price and ``price_change``
+    is how far revisions moved it.  ``revised_ids`` counts the valid current
+    rows whose value differs from the id's first-delivered value.  A
+    year-pack appears when either version has a valid row there.
+
+    One grouped ``min``/``max`` over the same struct yields both versions per
+    id in a single map-side combined shuffle; the free-text note stays out of
+    it (it is the last tie-breaker, so it cannot change any other column).
+    """
+    order = ["recorded_at"] + [c for c in PRICE_TIE_ORDER if c != "note"]
+    packed = F.struct(*[F.col(c) for c in order])
+    per_id = prices.groupBy("id").agg(F.min(packed).alias("_first"),
+                                      F.max(packed).alias("_current"))
+    changed = ~F.col("_first.value").eqNullSafe(F.col("_current.value"))
+
+    def version(field: str, is_current: bool) -> DataFrame:
+        return per_id.select("id", *[F.col(f"{field}.{c}").alias(c) for c in order],
+                             F.lit(is_current).alias("_is_current"), changed.alias("_changed"))
+
+    both = version("_first", False).unionByName(version("_current", True))
+    valid = (cleaning.labelled_prices(both, categories).where(F.col("reason").isNull())
+             .withColumn("price_year", year_utc("date_from")))
+    rows = _with_product(valid, categories)
+    current = F.col("_is_current")
+    grouped = rows.groupBy(F.col("price_year").alias("year"), *PACK).agg(
+        exact_mean(F.when(~current, F.col("value"))).alias("first_price"),
+        exact_mean(F.when(current, F.col("value"))).alias("current_price"),
+        F.count(F.when(current & F.col("_changed"), True)).alias("revised_ids"))
+    return grouped.select("year", *PACK, "first_price", "current_price",
+                          (F.col("current_price") - F.col("first_price")).cast(MONEY)
+                          .alias("price_change"), "revised_ids")

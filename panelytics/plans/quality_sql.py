@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the data-quality reports in :mod:`panelytics.plans.quality`."""
 
-from panelytics.plans.sql_parts import compose, utc_year
+from panelytics.plans.sql_parts import compose, exact_mean, utc_year
 
 PRICE_VOLATILITY_SQL = compose(["clean_prices"], """
 SELECT p.price_year AS year, c.name AS product, c.price_value AS pack_size, c.price_unit AS unit,
@@ -58,3 +58,42 @@ JOIN (SELECT id, value AS first_value FROM (
           FROM prices) WHERE rn = 1) f
   ON r.id = f.id
 JOIN current_prices c ON r.id = c.id""")
+
+_VERSION_COLS = "id, value, category_code, date_from, date_to, region_code, recorded_at"
+
+PRICE_REVISION_IMPACT_SQL = f"""
+WITH ranked AS (
+    SELECT {_VERSION_COLS},
+        row_number() OVER (PARTITION BY id ORDER BY recorded_at ASC NULLS FIRST,
+            value ASC NULLS FIRST, date_from ASC NULLS FIRST, date_to ASC NULLS FIRST,
+            category_code ASC NULLS FIRST, region_code ASC NULLS FIRST) AS first_rn,
+        row_number() OVER (PARTITION BY id ORDER BY recorded_at DESC NULLS LAST,
+            value DESC NULLS LAST, date_from DESC NULLS LAST, date_to DESC NULLS LAST,
+            category_code DESC NULLS LAST, region_code DESC NULLS LAST) AS current_rn
+    FROM prices),
+first_v AS (SELECT * FROM ranked WHERE first_rn = 1),
+current_v AS (SELECT * FROM ranked WHERE current_rn = 1),
+versions AS (
+    SELECT f.value, f.category_code, f.date_from, f.date_to, FALSE AS is_current,
+           f.value IS DISTINCT FROM c.value AS changed
+    FROM first_v f JOIN current_v c ON f.id = c.id
+    UNION ALL
+    SELECT c.value, c.category_code, c.date_from, c.date_to, TRUE,
+           f.value IS DISTINCT FROM c.value
+    FROM first_v f JOIN current_v c ON f.id = c.id),
+valid AS (
+    SELECT * FROM versions
+    WHERE value IS NOT NULL AND value > 0 AND date_to IS NOT NULL
+      AND NOT coalesce(date_to < date_from, FALSE)
+      AND category_code IN (SELECT code FROM categories WHERE code IS NOT NULL)),
+yearly AS (
+    SELECT {utc_year('v.date_from')} AS year, k.name AS product, k.price_value AS pack_size,
+           k.price_unit AS unit,
+           {exact_mean('CASE WHEN NOT v.is_current THEN v.value END')} AS first_price,
+           {exact_mean('CASE WHEN v.is_current THEN v.value END')} AS current_price,
+           count(CASE WHEN v.is_current AND v.changed THEN 1 END) AS revised_ids
+    FROM valid v JOIN categories k ON v.category_code = k.code
+    GROUP BY ALL)
+SELECT year, product, pack_size, unit, first_price, current_price,
+       CAST(current_price - first_price AS DECIMAL(18,2)) AS price_change, revised_ids
+FROM yearly"""

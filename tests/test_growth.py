@@ -135,3 +135,22 @@ def test_correlation_of_constant_growth_is_null(spark):
     got = {r["measure"]: r for r in analytics.gdp_wage_correlation(alignment).collect()}
     assert got["price"]["n_years"] == 4 and got["price"]["correlation"] is None
     assert got["wage"]["correlation"] == pytest.approx(1.0)
+
+
+def test_wage_dispersion_by_year(spark):
+    wages = spark.createDataFrame(
+        [(2006, "A", D("100.00")), (2006, "B", D("300.00")), (2007, "A", D("200.00")),
+         (2007, "B", D("200.00")), (2007, "C", None), (2009, "A", D("0.00")),
+         (2009, "B", D("10.00")), (None, "A", D("50.00"))], WAGES)
+    got = by_key(growth.wage_dispersion_by_year(wages), 1)
+    assert set(got) == {(2006,), (2007,), (2009,), (None,)}
+    n, lo, hi, mean, spread, cv, change = got[(2006,)]
+    assert (n, lo, hi, mean) == (2, D("100.00"), D("300.00"), D("200.00"))
+    assert spread == pytest.approx(3.0) and cv == pytest.approx(0.5) and change is None
+    n, lo, hi, mean, spread, cv, change = got[(2007,)]
+    assert n == 2 and spread == pytest.approx(1.0)
+    assert cv == pytest.approx(0.0, abs=1e-12) and change == pytest.approx(-0.5)
+    # 2008 has no wages, so 2009 is compared with 2007; a zero wage leaves the ratio undefined.
+    n, lo, hi, mean, spread, cv, change = got[(2009,)]
+    assert spread is None and cv == pytest.approx(1.0) and change == pytest.approx(1.0)
+    assert got[(None,)][-1] is None

@@ -92,6 +92,9 @@ CASES = {
     "industry_headcount_shift": (jobs.industry_headcount_shift,
                                  growth_sql.INDUSTRY_HEADCOUNT_SHIFT_SQL),
     "price_index_chain": (jobs.price_index_chain, growth_sql.PRICE_INDEX_CHAIN_SQL),
+    "wage_dispersion_by_year": (jobs.wage_dispersion_by_year,
+                                growth_sql.WAGE_DISPERSION_BY_YEAR_SQL),
+    "price_revision_impact": (jobs.price_revision_impact, quality_sql.PRICE_REVISION_IMPACT_SQL),
     "price_volatility": (jobs.price_volatility, quality_sql.PRICE_VOLATILITY_SQL),
     "price_outliers": (jobs.price_outliers, quality_sql.PRICE_OUTLIERS_SQL),
     "price_series_gaps": (jobs.price_series_gaps, quality_sql.PRICE_SERIES_GAPS_SQL),
