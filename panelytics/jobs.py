@@ -486,6 +486,13 @@ def wage_dispersion_by_year(spark: SparkSession, root: str) -> DataFrame:
     return growth.wage_dispersion_by_year(Panel(spark, root).annual_wages)
 
 
+def regional_real_wage(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and year: wage index deflated by the region's own food price index."""
+    p = Panel(spark, root)
+    return growth.regional_real_wage(marts.regional_annual_wages(p.clean_payroll),
+                                     marts.regional_annual_prices(p.clean_prices, p.src.categories))
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 

@@ -18,7 +18,8 @@ from panelytics.functions.exact import MONEY, exact, exact_mean, ratio, whole_un
 from panelytics.functions.moments import pearson
 from panelytics.operators.clustering import kmeans
 from panelytics.operators.series import decline_streaks, linear_trend, with_previous
-from panelytics.plans.marts import FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, WAGE_VALUE_TYPE
+from panelytics.plans.marts import (FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, WAGE_VALUE_TYPE,
+                                    regional_annual_wages)
 
 WEEK_SECONDS = 7 * 86_400
 
@@ -166,11 +167,7 @@ def industry_wage_clusters(annual_wages: DataFrame, k: int = 3) -> DataFrame:
 
 def regional_purchasing_power(clean_payroll: DataFrame, regional_prices: DataFrame) -> DataFrame:
     """Whole packs a region's mean full-time wage buys at the region's mean price, per year."""
-    wages = (clean_payroll.where((F.col("value_type_code") == WAGE_VALUE_TYPE)
-                                 & (F.col("calculation_code") == FULL_TIME_CALCULATION)
-                                 & F.col("region_code").isNotNull())
-             .groupBy(F.col("payroll_year").alias("year"), "region_code")
-             .agg(exact_mean("value").alias("wage")))
+    wages = regional_annual_wages(clean_payroll)
     prices = regional_prices.where(F.col("region_code").isNotNull())
     return (prices.join(wages, ["year", "region_code"])
             .select("year", "region_code", "product", "pack_size", "unit", "wage", "price",

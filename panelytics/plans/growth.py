@@ -10,6 +10,8 @@
   to the geometric index.
 * :func:`wage_dispersion_by_year` - per year, how far industry wages lie
   apart and how that spread changed.
+* :func:`regional_real_wage` - per region, the wage index deflated by the
+  region's own food price index.
 
 Everything here starts from the yearly tables (packs x years, regions x packs
 x years, industries x years), which the map-side combined aggregations in
@@ -206,3 +208,40 @@ def wage_dispersion_by_year(annual_wages: DataFrame) -> DataFrame:
             .join(prev, "prev_year", "left")
             .select("year", "n_industries", "min_wage", "max_wage", "mean_wage", "max_min_ratio",
                     "cv", (F.col("cv") - F.col("_prev_cv")).alias("cv_change")))
+
+
+def regional_real_wage(regional_wages: DataFrame, regional_annual_prices: DataFrame) -> DataFrame:
+    """Per region and year: wage growth deflated by the region's own food price growth.
+
+    A region's base year is its first year with both a regional wage and
+    regional prices.  ``wage_index`` is 100 x wage over the base-year wage;
+    ``price_index`` is 100 x the geometric mean of pack price relatives
+    against the base year, over the ``n_packs`` packs priced in the region in
+    both years (NULL when there are none); ``real_wage_index`` is
+    100 x ``wage_index`` / ``price_index``.  Only years with both a wage and
+    prices in the region appear; rows without a region or with a price of 0
+    or less take no part.
+    """
+    prices = regional_annual_prices.where(F.col("region_code").isNotNull() & (F.col("price") > 0))
+    years = (regional_wages.select("year", "region_code")
+             .join(prices.select("year", "region_code").distinct(), ["year", "region_code"]))
+    base = years.groupBy("region_code").agg(F.min("year").alias("base_year"))
+    base_wage = (regional_wages.join(base, "region_code").where(F.col("year") == F.col("base_year"))
+                 .select("region_code", F.col("wage").alias("base_wage")))
+    base_prices = (prices.join(base, "region_code").where(F.col("year") == F.col("base_year"))
+                   .select("region_code", *PACK, F.col("price").alias("base_price"))).alias("b")
+    current = prices.join(years, ["year", "region_code"], "left_semi").alias("c")
+    same = (F.col("c.region_code") == F.col("b.region_code")) & _same_pack("c", "b")
+    log_rel = F.log(F.col("c.price").cast("double") / F.col("b.base_price").cast("double"))
+    index = (current.join(base_prices, same)
+             .groupBy(F.col("c.year").alias("year"), F.col("c.region_code").alias("region_code"))
+             .agg(F.count(F.lit(1)).alias("n_packs"),
+                  (F.lit(100.0) * F.exp(F.avg(log_rel))).alias("price_index")))
+    wage_index = F.lit(100.0) * ratio("wage", "base_wage")
+    return (years.join(regional_wages, ["year", "region_code"])
+            .join(base_wage, "region_code")
+            .join(index, ["year", "region_code"], "left")
+            .select("year", "region_code", "wage", wage_index.alias("wage_index"),
+                    F.coalesce(F.col("n_packs"), F.lit(0)).cast("long").alias("n_packs"),
+                    "price_index",
+                    (F.lit(100.0) * wage_index / F.col("price_index")).alias("real_wage_index")))

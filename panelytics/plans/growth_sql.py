@@ -115,3 +115,36 @@ SELECT y.*, y.cv - p.cv AS cv_change
 FROM yearly y
 LEFT JOIN wage_steps s ON s.year = y.year
 LEFT JOIN yearly p ON p.year = s.prev_year)""")
+
+REGIONAL_REAL_WAGE_SQL = compose(["clean_payroll"], f"""
+SELECT * FROM (
+WITH region_wages AS (
+    SELECT payroll_year AS year, region_code, {exact_mean('value')} AS wage
+    FROM clean_payroll
+    WHERE value_type_code = 5958 AND calculation_code = 200 AND region_code IS NOT NULL
+    GROUP BY payroll_year, region_code),
+region_prices AS (
+    SELECT * FROM ({REGIONAL_ANNUAL_PRICES_SQL}) WHERE region_code IS NOT NULL AND price > 0),
+region_years AS (
+    SELECT w.year, w.region_code FROM region_wages w
+    WHERE EXISTS (SELECT 1 FROM region_prices p
+                  WHERE p.year = w.year AND p.region_code = w.region_code)),
+base AS (SELECT region_code, min(year) AS base_year FROM region_years GROUP BY region_code),
+base_prices AS (
+    SELECT p.* FROM region_prices p
+    JOIN base b ON p.region_code = b.region_code AND p.year = b.base_year),
+price_index AS (
+    SELECT c.year, c.region_code, count(*) AS n_packs,
+           100.0 * exp(avg(ln(CAST(c.price AS DOUBLE) / CAST(b.price AS DOUBLE)))) AS price_index
+    FROM region_prices c
+    JOIN region_years y ON y.year = c.year AND y.region_code = c.region_code
+    JOIN base_prices b ON b.region_code = c.region_code AND {_same_pack('c', 'b')}
+    GROUP BY c.year, c.region_code)
+SELECT y.year, y.region_code, w.wage, 100.0 * {ratio('w.wage', 'bw.wage')} AS wage_index,
+       coalesce(i.n_packs, 0) AS n_packs, i.price_index,
+       100.0 * (100.0 * {ratio('w.wage', 'bw.wage')}) / i.price_index AS real_wage_index
+FROM region_years y
+JOIN region_wages w ON w.year = y.year AND w.region_code = y.region_code
+JOIN base b ON b.region_code = y.region_code
+JOIN region_wages bw ON bw.region_code = y.region_code AND bw.year = b.base_year
+LEFT JOIN price_index i ON i.year = y.year AND i.region_code = y.region_code)""")

@@ -92,6 +92,16 @@ def annual_headcounts(clean_payroll: DataFrame, industries: DataFrame,
             .agg(exact_mean("value").alias("headcount"), F.count(F.lit(1)).alias("n_obs")))
 
 
+def regional_annual_wages(clean_payroll: DataFrame, value_type: int = WAGE_VALUE_TYPE,
+                          calculation: int = FULL_TIME_CALCULATION) -> DataFrame:
+    """Mean wage per (year, region) over all industries' regional rows, exact, 2 places."""
+    rows = clean_payroll.where((F.col("value_type_code") == value_type)
+                               & (F.col("calculation_code") == calculation)
+                               & F.col("region_code").isNotNull())
+    return (rows.groupBy(F.col("payroll_year").alias("year"), "region_code")
+            .agg(exact_mean("value").alias("wage")))
+
+
 def wage_price_mart(wages: DataFrame, prices: DataFrame) -> DataFrame:
     """Every (industry wage, product price) pair of the same year.
 

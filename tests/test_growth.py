@@ -154,3 +154,34 @@ def test_wage_dispersion_by_year(spark):
     n, lo, hi, mean, spread, cv, change = got[(2009,)]
     assert spread is None and cv == pytest.approx(1.0) and change == pytest.approx(1.0)
     assert got[(None,)][-1] is None
+
+
+def test_regional_real_wage(spark):
+    wages = spark.createDataFrame(
+        [(2006, "R1", D("1000.00")), (2007, "R1", D("1100.00")), (2008, "R1", D("1331.00")),
+         (2006, "R2", D("500.00")), (2007, "R2", D("600.00")), (2008, "R2", D("600.00"))],
+        "year int, region_code string, wage decimal(18,2)")
+    schema = ("year int, region_code string, product string, pack_size double, unit string, "
+              "price decimal(18,2), n_obs long")
+    rows = [(2005, "R1", "Bread", 1.0, "kg", D("9.00"), 1),
+            (2006, "R1", "Bread", 1.0, "kg", D("10.00"), 1),
+            (2006, "R1", "Milk", 1.0, "l", D("20.00"), 1),
+            (2006, None, "Bread", 1.0, "kg", D("100.00"), 1),
+            (2007, "R1", "Bread", 1.0, "kg", D("11.00"), 1),
+            (2007, "R1", "Milk", 1.0, "l", D("22.00"), 1),
+            (2008, "R1", "Bread", 1.0, "kg", D("12.10"), 1),
+            (2008, "R1", "Eggs", None, "pcs", D("3.00"), 1),
+            (2007, "R2", "Bread", 1.0, "kg", D("10.00"), 1),
+            (2008, "R2", "Bread", 1.0, "kg", D("0.00"), 1),
+            (2008, "R2", "Milk", 1.0, "l", D("5.00"), 1)]
+    got = by_key(growth.regional_real_wage(wages, spark.createDataFrame(rows, schema)), 2)
+    # R1 starts in 2006 (2005 has no wage); R2 in 2007 (2006 has no prices).
+    assert set(got) == {(2006, "R1"), (2007, "R1"), (2008, "R1"), (2007, "R2"), (2008, "R2")}
+    expected = {(2006, "R1"): (100.0, 2, 100.0, 100.0), (2007, "R1"): (110.0, 2, 110.0, 100.0),
+                (2008, "R1"): (133.1, 1, 121.0, 110.0), (2007, "R2"): (100.0, 1, 100.0, 100.0)}
+    for key, (wage_index, n, price_index, real) in expected.items():
+        _, wi, np_, pi, rw = got[key]
+        assert n == np_ and (wi, pi, rw) == pytest.approx((wage_index, price_index, real))
+    # In 2008 R2's only packs are a zero price and a product it had no base price for.
+    _, wi, n, pi, rw = got[(2008, "R2")]
+    assert wi == pytest.approx(100.0) and (n, pi, rw) == (0, None, None)

@@ -94,6 +94,7 @@ CASES = {
     "price_index_chain": (jobs.price_index_chain, growth_sql.PRICE_INDEX_CHAIN_SQL),
     "wage_dispersion_by_year": (jobs.wage_dispersion_by_year,
                                 growth_sql.WAGE_DISPERSION_BY_YEAR_SQL),
+    "regional_real_wage": (jobs.regional_real_wage, growth_sql.REGIONAL_REAL_WAGE_SQL),
     "price_revision_impact": (jobs.price_revision_impact, quality_sql.PRICE_REVISION_IMPACT_SQL),
     "price_volatility": (jobs.price_volatility, quality_sql.PRICE_VOLATILITY_SQL),
     "price_outliers": (jobs.price_outliers, quality_sql.PRICE_OUTLIERS_SQL),
