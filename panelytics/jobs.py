@@ -481,6 +481,13 @@ def price_index_chain(spark: SparkSession, root: str) -> DataFrame:
     return growth.price_index_chain(p.annual_prices, analytics.food_price_index(p.annual_prices))
 
 
+def industry_real_wage(spark: SparkSession, root: str) -> DataFrame:
+    """Per industry and year: wage index deflated by the chained food price index."""
+    p = Panel(spark, root)
+    indices = growth.price_index_chain(p.annual_prices, analytics.food_price_index(p.annual_prices))
+    return growth.industry_real_wage(p.annual_wages, indices)
+
+
 def wage_dispersion_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per year: spread of industry wages (max/min ratio, coefficient of variation) and its change."""
     return growth.wage_dispersion_by_year(Panel(spark, root).annual_wages)

@@ -12,6 +12,8 @@
   apart and how that spread changed.
 * :func:`regional_real_wage` - per region, the wage index deflated by the
   region's own food price index.
+* :func:`industry_real_wage` - per industry, the wage index deflated by the
+  chained food price index.
 
 Everything here starts from the yearly tables (packs x years, regions x packs
 x years, industries x years), which the map-side combined aggregations in
@@ -245,3 +247,26 @@ def regional_real_wage(regional_wages: DataFrame, regional_annual_prices: DataFr
                     F.coalesce(F.col("n_packs"), F.lit(0)).cast("long").alias("n_packs"),
                     "price_index",
                     (F.lit(100.0) * wage_index / F.col("price_index")).alias("real_wage_index")))
+
+
+def industry_real_wage(annual_wages: DataFrame, price_indices: DataFrame) -> DataFrame:
+    """Per industry and year: wage growth deflated by the chained food price index.
+
+    ``price_indices`` is the output of :func:`price_index_chain`.  An
+    industry's base year is its first year with both a wage and a chained
+    index.  ``wage_index`` is 100 x wage over the base-year wage,
+    ``price_index`` the chained index rebased to 100 in that year, and
+    ``real_wage_index`` 100 x ``wage_index`` / ``price_index``: above 100 the
+    industry's wage buys more food than in its base year.  Years whose chain
+    is broken (NULL index) are left out.
+    """
+    index = (price_indices.where(F.col("chained_index").isNotNull())
+             .select("year", "chained_index"))
+    rows = annual_wages.where(F.col("wage").isNotNull()).join(index, "year")
+    base = rows.groupBy("industry").agg(F.min(F.struct("year", "wage", "chained_index")).alias("_b"))
+    wage_index = F.lit(100.0) * ratio("wage", "_b.wage")
+    price_index = F.lit(100.0) * ratio("chained_index", "_b.chained_index")
+    return (rows.join(base, "industry")
+            .select("year", "industry", "wage", wage_index.alias("wage_index"),
+                    price_index.alias("price_index"),
+                    (F.lit(100.0) * wage_index / price_index).alias("real_wage_index")))

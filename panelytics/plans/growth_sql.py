@@ -148,3 +148,19 @@ JOIN region_wages w ON w.year = y.year AND w.region_code = y.region_code
 JOIN base b ON b.region_code = y.region_code
 JOIN region_wages bw ON bw.region_code = y.region_code AND bw.year = b.base_year
 LEFT JOIN price_index i ON i.year = y.year AND i.region_code = y.region_code)""")
+
+INDUSTRY_REAL_WAGE_SQL = compose(["annual_wages"], f"""
+SELECT * FROM (
+WITH chain AS ({PRICE_INDEX_CHAIN_SQL}),
+wage_rows AS (
+    SELECT w.year, w.industry, w.wage, c.chained_index
+    FROM annual_wages w JOIN chain c ON c.year = w.year
+    WHERE w.wage IS NOT NULL AND c.chained_index IS NOT NULL),
+base AS (SELECT industry, min(year) AS base_year FROM wage_rows GROUP BY industry)
+SELECT r.year, r.industry, r.wage, 100.0 * {ratio('r.wage', 'b.wage')} AS wage_index,
+       100.0 * {ratio('r.chained_index', 'b.chained_index')} AS price_index,
+       100.0 * (100.0 * {ratio('r.wage', 'b.wage')})
+             / (100.0 * {ratio('r.chained_index', 'b.chained_index')}) AS real_wage_index
+FROM wage_rows r
+JOIN base bb ON bb.industry = r.industry
+JOIN wage_rows b ON b.industry = r.industry AND b.year = bb.base_year)""")

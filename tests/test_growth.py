@@ -185,3 +185,20 @@ def test_regional_real_wage(spark):
     # In 2008 R2's only packs are a zero price and a product it had no base price for.
     _, wi, n, pi, rw = got[(2008, "R2")]
     assert wi == pytest.approx(100.0) and (n, pi, rw) == (0, None, None)
+
+
+def test_industry_real_wage(spark):
+    wages = spark.createDataFrame(
+        [(2005, "A", D("900.00")), (2006, "A", D("1000.00")), (2007, "A", D("1100.00")),
+         (2008, "A", D("1210.00")), (2009, "A", D("1300.00")), (2007, "B", D("500.00")),
+         (2008, "B", D("605.00"))], WAGES)
+    indices = spark.createDataFrame([(2006, 100.0), (2007, 110.0), (2008, 121.0), (2009, None)],
+                                    "year int, chained_index double")
+    got = by_key(growth.industry_real_wage(wages, indices), 2)
+    # 2005 has no index and the chain is broken in 2009; B's base year is 2007.
+    assert set(got) == {(2006, "A"), (2007, "A"), (2008, "A"), (2007, "B"), (2008, "B")}
+    expected = {(2006, "A"): (100.0, 100.0, 100.0), (2007, "A"): (110.0, 110.0, 100.0),
+                (2008, "A"): (121.0, 121.0, 100.0), (2007, "B"): (100.0, 100.0, 100.0),
+                (2008, "B"): (121.0, 110.0, 110.0)}
+    for key, want in expected.items():
+        assert got[key][1:] == pytest.approx(want)

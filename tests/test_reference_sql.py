@@ -95,6 +95,7 @@ CASES = {
     "wage_dispersion_by_year": (jobs.wage_dispersion_by_year,
                                 growth_sql.WAGE_DISPERSION_BY_YEAR_SQL),
     "regional_real_wage": (jobs.regional_real_wage, growth_sql.REGIONAL_REAL_WAGE_SQL),
+    "industry_real_wage": (jobs.industry_real_wage, growth_sql.INDUSTRY_REAL_WAGE_SQL),
     "price_revision_impact": (jobs.price_revision_impact, quality_sql.PRICE_REVISION_IMPACT_SQL),
     "price_volatility": (jobs.price_volatility, quality_sql.PRICE_VOLATILITY_SQL),
     "price_outliers": (jobs.price_outliers, quality_sql.PRICE_OUTLIERS_SQL),
