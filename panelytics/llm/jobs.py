@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.llm import decontamination, encoding, packing, token_counts, token_files
+from panelytics.llm import (decontamination, encoding, language, language_model, near_duplicates, nearest, packing,
+                            quality, token_counts, token_files, toxicity)
 from panelytics.session import shared_dir
 from panelytics.sources.tables import table_path
 
@@ -29,6 +30,61 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def fold(folds: int, part: int) -> Column:
+    """Whether a document belongs to one of several equal parts, told by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == part
+
+
+def labelled_documents(spark: SparkSession, root: str, held_out: Column) -> DataFrame:
+    """Documents with their labels, without those held out for evaluation."""
+    labels = read(spark, root, "labels").select("doc_id", "quality", "toxic")
+    return read(spark, root, "documents").select("doc_id", "text").filter(~held_out).join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from learning."""
+    held_out = fold(4, 2)
+    stems = toxicity.learn_stems(labelled_documents(spark, root, held_out))
+    return (read(spark, root, "documents")
+            .select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), stems).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from learning."""
+    docs, held_out = read(spark, root, "documents"), fold(5, 0)
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), profiles).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out from learning."""
+    held_out = fold(4, 2)
+    field = quality.learn(labelled_documents(spark, root, held_out))
+    return (read(spark, root, "documents")
+            .select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), field).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    groups = near_duplicates.find_duplicates(read(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return (nearest.nearest_neighbours(vectors, vectors.filter(F.col("id") % 50 == 0), 5)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
+def document_language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well the corpus's own n-gram counts predict every document."""
+    return language_model.score_documents(read(spark, root, "documents"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = token_counts.count_tokens(read(spark, root, "documents"), byte_bpe())
