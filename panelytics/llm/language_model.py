@@ -24,27 +24,29 @@ from pyspark.sql import functions as F
 from panelytics.llm.scan import NOT_SPACE, Words, find_words, text_slices, windows
 from panelytics.llm.storage import stored
 
-BLOCK_BYTES = 5 << 20
-GRAMS_PER_BUCKET = 3_000_000
+BLOCK_BYTES = 3 << 20
+GRAMS_PER_BUCKET = 2_000_000
 
 
-def to_planes(values: np.ndarray) -> bytes:
-    """An integer array as all its lowest bytes, then all its second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """An integer array, compressed: all its lowest bytes, then all its second bytes and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def from_planes(content: bytes, kind: str) -> np.ndarray:
-    """The integer array that :func:`to_planes` took apart."""
-    return np.frombuffer(content, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+def unpack(content: bytes, kind: str) -> np.ndarray:
+    """The integer array that :func:`pack` compressed."""
+    planes = pa.decompress(content[8:], int.from_bytes(content[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
     """Ascending 64-bit keys, kept as the gaps between them."""
-    return to_planes(np.diff(keys, prepend=keys.dtype.type(0)).astype("<u8"))
+    return pack(np.diff(keys, prepend=keys.dtype.type(0)).astype("<u8"))
 
 
 def unpack_keys(content: bytes) -> np.ndarray:
-    return np.cumsum(from_planes(content, "<u8"), dtype=np.uint64)
+    return np.cumsum(unpack(content, "<u8"), dtype=np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,14 +64,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "n_words": pa.array([len(numbers)], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
-                "bounds": pa.array([to_planes(words.bounds.astype("<i8"))], pa.binary()),
+                "bounds": pa.array([pack(words.bounds.astype("<i8"))], pa.binary()),
                 "distinct": pa.array([distinct[order].astype("<u8").tobytes()], pa.binary()),
-                "numbers": pa.array([to_planes(ranks[numbers].astype("<u4"))], pa.binary())})
+                "numbers": pa.array([pack(ranks[numbers].astype("<u4"))], pa.binary())})
             block += 1
 
 
 def _words(bounds: bytes, distinct: bytes, numbers: bytes) -> Words:
-    return Words(np.frombuffer(distinct, "<u8")[from_planes(numbers, "<u4")], from_planes(bounds, "<i8"))
+    return Words(np.frombuffer(distinct, "<u8")[unpack(numbers, "<u4")], unpack(bounds, "<i8"))
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -85,18 +87,18 @@ def _list_grams(batches: Iterator[pa.RecordBatch], order: int, buckets: int) ->
                 "bucket": pa.array(range(buckets), pa.int32()),
                 "block": pa.array([batch.column(0)[row].as_py()] * buckets, pa.int64()),
                 "grams": pa.array([pack_keys(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "counts": pa.array([to_planes(counts[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                "counts": pa.array([pack(counts[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _add_up(lists: pa.Table) -> pa.Table:
     """The count table of one bucket, looked up for each block's n-grams."""
     grams = [unpack_keys(g) for g in lists["grams"].to_pylist()]
-    counts = np.concatenate([from_planes(c, "<u4") for c in lists["counts"].to_pylist()])
+    counts = np.concatenate([unpack(c, "<u4") for c in lists["counts"].to_pylist()])
     _, which = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(which, counts)[which].astype("<i8") if len(which) else np.zeros(0, "<i8")
     cuts = np.cumsum([0, *map(len, grams)]).tolist()
     return pa.table({"block": lists["block"], "bucket": lists["bucket"],
-                     "totals": pa.array([to_planes(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                     "totals": pa.array([pack(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def backoff_scores(words: Words, totals: list[np.ndarray], firsts: list[np.ndarray], n_words: int,
@@ -118,7 +120,7 @@ def _score(blocks: pa.Table, lists: pa.Table, order: int, n_words: int, backoff:
         words = _words(*(blocks[c][row].as_py() for c in ("bounds", "distinct", "numbers")))
         grams = [windows(words, n) for n in range(1, order + 1)]
         _, which = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True)
-        totals = np.concatenate([from_planes(t, "<i8") for t in lists.sort_by("bucket")["totals"].to_pylist()])[which]
+        totals = np.concatenate([unpack(t, "<i8") for t in lists.sort_by("bucket")["totals"].to_pylist()])[which]
         cuts = np.cumsum([0, *(len(k) for k, _ in grams)])
         scores = backoff_scores(words, [totals[a:b] for a, b in zip(cuts, cuts[1:])], [f for _, f in grams],
                                 n_words, backoff, least)
