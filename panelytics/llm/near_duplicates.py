@@ -8,10 +8,10 @@
 4. Survivors are compared on their full shingle sets, and connected components
    of the confirmed links are the groups of near-duplicates.
 
-A large bucket would give a quadratic number of pairs.  There a first pass links
-members only to those not yet connected, starting from the most typical member;
-once these links are confirmed, a second pass emits what is still plausible
-between members of different components.  So no possible link goes unchecked.
+A large bucket would give a quadratic number of pairs.  Its members come with
+their texts to one task, which compares each only with those it is not connected
+to yet, starting from the most typical member, and returns links alone.  So no
+possible link goes unchecked.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.llm.components import connected_components
-from panelytics.llm.scan import NOT_SPACE, find_words, mix, text_slices, windows
+from panelytics.llm.scan import NOT_SPACE, find_words, mix, ragged, text_slices, windows
 from panelytics.llm.storage import stored
 
 BANDS, BAND_ROWS = 40, 5      # misses a pair at similarity 0.75 with a chance of 2 in 100,000
 CHECKS, BATCH = 128, 32
 MISS = 1e-5
-SMALL_BUCKET = 8
-BLOCK_MEMBERS = 50_000
+SMALL_BUCKET = 32
+BLOCK_MEMBERS = 10_000
+FULL_PIVOTS = 3
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * BAND_ROWS + CHECKS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -115,78 +116,88 @@ def _agree(checks: np.ndarray, a: np.ndarray, b: np.ndarray, least: dict[int, in
     return left
 
 
-def _spanning_pairs(checks: np.ndarray, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Plausible pairs that connect a bucket's members, the most typical members first."""
-    n = len(checks)
+def _shared(one: np.ndarray, others: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How many keys of the sorted set ``one`` each chosen set has; set k is ``others[bounds[k]:bounds[k + 1]]``."""
+    sizes = np.diff(bounds)[chosen]
+    keys = others[ragged(bounds[chosen], sizes)]
+    found = one[np.minimum(np.searchsorted(one, keys), len(one) - 1)] == keys
+    return np.bincount(np.repeat(np.arange(len(chosen)), sizes), found, minlength=len(chosen)).astype(np.int64)
+
+
+def _bucket_links(bucket: int, checks: np.ndarray, bands: np.ndarray, sets: list[np.ndarray],
+                  least: dict[int, int], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect the members of one large bucket as far as they are connected.
+
+    Only the first pivots meet every member.  For the rest, a pair that also shares
+    an earlier band is left to that band's bucket.
+    """
+    keys, bounds = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+    sizes, group = np.diff(bounds), np.arange(len(sets))
     typical = np.array([np.bincount(column, minlength=256).argmax() for column in checks[:2000].T])
-    order = np.argsort(-(checks == typical).sum(axis=1), kind="stable")
-    group, a, b = np.arange(n), [], []
-    for pivot in order:
+    for place, pivot in enumerate(np.argsort(-(checks == typical).sum(axis=1), kind="stable")):
         others = np.flatnonzero(group != group[pivot])
-        if not len(others):
-            break
         near = others[_agree(checks, np.full(len(others), pivot), others, least)]
+        if place >= FULL_PIVOTS and len(near):
+            first = (bands[near] == bands[pivot]).argmax(axis=1)
+            near = near[bands[pivot][first] == bucket]
         if len(near):
-            a.append(np.full(len(near), pivot))
-            b.append(near)
-            group[np.isin(group, group[near])] = group[pivot]
-    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-
-def _separate_pairs(checks: np.ndarray, components: np.ndarray, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All plausible pairs between members of different components."""
-    _, component, sizes = np.unique(components, return_inverse=True, return_counts=True)
-    a, b = [], []
-    largest = sizes.argmax()
-    for k in np.flatnonzero(component != largest):
-        others = np.flatnonzero((component != component[k]) & ((component == largest) | (np.arange(len(checks)) > k)))
-        near = others[_agree(checks, np.full(len(others), k), others, least)]
-        a.append(np.full(len(near), k))
-        b.append(near)
-    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-
-def _bucket_pairs(batches: Iterator[pa.RecordBatch], least: dict[int, int], second: bool) -> Iterator[pa.RecordBatch]:
-    """Surviving pairs of every bucket in a partition that is sorted by (bucket, cell)."""
+            both = _shared(sets[pivot], keys, bounds, near)
+            linked = near[100 * both >= percent * (sizes[pivot] + sizes[near] - both)]
+            yield from ((pivot, k) for k in linked.tolist())
+            group[np.isin(group, group[linked])] = group[pivot]
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Whole (bucket, cell) groups of a partition sorted by them, and where each begins."""
     rest: pa.Table | None = None
     for batch in _and_end(batches):
-        table = pa.Table.from_batches([batch]) if batch is not None else None
-        if rest is not None:
-            table = rest if table is None else pa.concat_tables([rest, table])
-        if table is None or not table.num_rows:
+        tables = [t for t in (rest, pa.Table.from_batches([batch]) if batch is not None else None) if t is not None]
+        if not tables or not sum(t.num_rows for t in tables):
             continue
+        table = pa.concat_tables(tables)
         buckets, cells = (table[c].to_numpy() for c in ("bucket", "cell"))
         starts = np.flatnonzero(np.append(True, (buckets[1:] != buckets[:-1]) | (cells[1:] != cells[:-1])))
         done = table.num_rows if batch is None else int(starts[-1])
         rest = table.slice(done) if batch is not None else None
-        if not done:
-            continue
-        table = table.slice(0, done).combine_chunks()
-        nodes = table["node"].to_numpy()
-        components = table["component"].to_numpy()
-        checks = np.frombuffer(b"".join(table["checks"].to_pylist()), np.uint8).reshape(-1, CHECKS)
-        starts = starts[starts < done]
-        sizes = np.diff(np.append(starts, done))
-        a, b = [], []
-        for size in range(2, SMALL_BUCKET + 1):
-            at = starts[sizes == size]
-            if len(at) and not second:
-                i, j = np.triu_indices(size, 1)
-                left, right = (at[:, None] + i).reshape(-1), (at[:, None] + j).reshape(-1)
-                kept = _agree(checks, left, right, least)
-                a.append(left[kept])
-                b.append(right[kept])
-        for at, size in zip(starts[sizes > SMALL_BUCKET].tolist(), sizes[sizes > SMALL_BUCKET].tolist()):
-            own = checks[at:at + size]
-            left, right = (_separate_pairs(own, components[at:at + size], least) if second
-                           else _spanning_pairs(own, least))
-            a.append(left + at)
-            b.append(right + at)
-        if a:
-            left, right = nodes[np.concatenate(a)], nodes[np.concatenate(b)]
-            pairs = np.unique(np.column_stack([np.minimum(left, right), np.maximum(left, right)]), axis=0)
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+        if done:
+            yield table.slice(0, done).combine_chunks(), np.append(starts[starts < done], done)
+
+
+def _pairs_batch(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    pairs = np.column_stack([np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])])
+    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    return pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
+def _checks_of(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["checks"].to_pylist()), np.uint8).reshape(-1, CHECKS)
+
+
+def _small_buckets(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """All plausible pairs of buckets with at most ``SMALL_BUCKET`` members."""
+    for table, starts in _grouped(batches):
+        checks, sizes, a, b = _checks_of(table), np.diff(starts), [], []
+        for size in np.unique(sizes).tolist():
+            i, j = np.triu_indices(size, 1)
+            at = starts[:-1][sizes == size]
+            left, right = (at[:, None] + i).reshape(-1), (at[:, None] + j).reshape(-1)
+            kept = _agree(checks, left, right, least)
+            a.append(left[kept])
+            b.append(right[kept])
+        yield _pairs_batch(table["node"].to_numpy(), np.concatenate(a), np.concatenate(b))
+
+
+def _large_buckets(batches: Iterator[pa.RecordBatch], least: dict[int, int], n: int,
+                   percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within the other buckets."""
+    for table, starts in _grouped(batches):
+        checks, buckets = _checks_of(table), table["bucket"].to_pylist()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        for at, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            sets = list(shingles(table["text"].slice(at, end - at).combine_chunks(), n))
+            links = np.array(list(_bucket_links(buckets[at], checks[at:end], bands[at:end], sets, least, percent)),
+                             np.int64).reshape(-1, 2) + at
+            yield _pairs_batch(table["node"].to_numpy(), links[:, 0], links[:, 1])
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -230,31 +241,29 @@ def find_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     own = F.pmod(F.xxhash64("node"), blocks)
     cells = F.transform(F.sequence(F.lit(0), blocks - 1),
                         lambda k: F.least(k, own) * blocks + F.greatest(k, own))
-    buckets = stored(placed.join(shared, "bucket").select("node", "bucket", "members", F.explode(cells).alias("cell"))
-                     .join(members.select("node", "checks"), "node"), "buckets")
-
-    def pairs(rows: DataFrame, second: bool) -> DataFrame:
-        return (rows.select("bucket", "cell", "node", "component", "checks").repartition("bucket", "cell")
-                .sortWithinPartitions("bucket", "cell")
-                .mapInArrow(lambda b: _bucket_pairs(b, least, second), "a long, b long").distinct())
-
-    def confirmed(found: DataFrame) -> DataFrame:
-        wanted = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-        return stored(found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
-                      .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-                      .select("a", "b", "one", "other")
-                      .mapInArrow(lambda b: _confirm(b, n, percent), "a long, b long, linked boolean"), "links")
-
-    tried = confirmed(stored(pairs(buckets.withColumn("component", F.col("node")), False), "pairs"))
-    links = tried.filter("linked").select("a", "b")
-    large = buckets.filter(F.col("members") > SMALL_BUCKET)
-    if large.limit(1).count():
-        first = connected_components(links)
-        again = (large.join(first, "node", "left")
-                 .withColumn("component", F.coalesce("component", "node")))
-        more = stored(pairs(again, True).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(confirmed(more).filter("linked").select("a", "b"))
+    buckets = placed.join(shared, "bucket").select("node", "bucket", "members", F.explode(cells).alias("cell"))
+    buckets = stored(buckets, "buckets")
+    small, large = (buckets.filter(c).drop("members") for c in (
+        F.col("members") <= SMALL_BUCKET, F.col("members") > SMALL_BUCKET))
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        return docs.join(nodes.distinct(), docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"])
+
+    pairs = stored(by_bucket(small.join(members.select("node", "checks"), "node"))
+                   .mapInArrow(lambda b: _small_buckets(b, least), "a long, b long").distinct(), "pairs")
+    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "texts")
+    links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
+             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+             .select("a", "b", "one", "other")
+             .mapInArrow(lambda b: _confirm(b, n, percent), "a long, b long, linked boolean")
+             .filter("linked").select("a", "b"))
+    described_large = members.join(texts_of(large.select("node")).withColumnRenamed("doc_id", "node"), "node")
+    links = links.union(by_bucket(large.join(described_large, "node").select(
+        "bucket", "cell", "node", "checks", "bands", "text"))
+        .mapInArrow(lambda b: _large_buckets(b, least, n, percent), "a long, b long"))
     groups = connected_components(links)
     owned = described.join(classes, ["n_shingles", "print", "second"], "left").select("doc_id", "n_shingles", "node")
     return (owned.join(groups, "node", "left")
