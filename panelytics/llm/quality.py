@@ -86,6 +86,8 @@ def line_features(part: TextSlice) -> Lines:
 def with_neighbours(lines: Lines) -> np.ndarray:
     """Features of each line, of the lines before and after it (zeros at the ends), and a constant."""
     f, edge = lines.features, np.zeros((1, FEATURES))
+    if not len(f):
+        return np.zeros((0, 4 * FEATURES + 1))
     before, after = np.vstack([edge, f[:-1]]), np.vstack([f[1:], edge])
     starts, ends = lines.bounds[:-1], lines.bounds[1:]
     filled = ends > starts
