@@ -23,7 +23,7 @@ from panelytics.plans import (analytics, cleaning, earlier, growth, marts, quali
                               reports)
 from panelytics.functions.calendar import year_utc
 from panelytics.session import apply_job_conf, shared_dir
-from panelytics.sources.tables import Sources, read_stored, read_table, write_table
+from panelytics.sources.tables import Sources, feed_source, read_stored, read_table, write_table
 from panelytics.streaming import feeds
 
 
@@ -101,6 +101,15 @@ class Panel:
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:12]
         return f"{shared_dir(self.spark)}/panelytics/{tag}/{name}"
 
+    def feed(self, name: str, job: str) -> tuple[str, str | None, str]:
+        """Where a job streams a table from (folder, file-name filter), and its working folder.
+
+        Running the job again resumes in that folder.  If the table's oldest file has
+        been replaced, the job starts afresh in another one.
+        """
+        folder, pattern, mark = feed_source(self.spark, self.root, name)
+        return folder, pattern, f"{self.table_root(job)}-{hashlib.sha1(mark.encode()).hexdigest()[:12]}"
+
     def store(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         root = self.table_root(name)
         write_table(df, root, partition_by=partition_by)
@@ -512,6 +521,12 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_outliers(Panel(spark, root).clean_prices)
 
 
+def regional_seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal price pattern of each product pack per region and calendar month."""
+    p = Panel(spark, root)
+    return analytics.regional_seasonal_profile(p.clean_prices, p.src.categories)
+
+
 def price_series_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_series_gaps(Panel(spark, root).clean_prices)
 
@@ -537,15 +552,15 @@ def revision_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Streaming and incremental jobs
 #
-# The feed folder is ``root``; only the feed's own file is streamed.  Each job
+# A table stored as a folder is streamed from there, a single file by its name.  Each job
 # keeps its checkpoint, change log and results below its own folder in the
 # shared folder, so running it again resumes where it stopped.
 
 def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     read_table(spark, p.root, "prices")  # fail early on a schema mismatch
-    clean, quarantined = feeds.ingest_price_stream(
-        spark, p.root, p.src.categories, p.table_root("stream_prices"), file_pattern="prices.parquet")
+    folder, pattern, work = p.feed("prices", "stream_prices")
+    clean, quarantined = feeds.ingest_price_stream(spark, folder, p.src.categories, work, pattern)
     p.store(quarantined, "stream_price_quarantine")
     return p.store(clean, "stream_clean_prices", partition_by=["price_year"]).select(
         *cleaning.PRICE_COLUMNS, F.col("price_year").cast("int"))
@@ -555,9 +570,9 @@ def stream_payroll_ingest(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     s = p.src
     read_table(spark, p.root, "payroll")
+    folder, pattern, work = p.feed("payroll", "stream_payroll")
     clean, quarantined = feeds.ingest_payroll_stream(
-        spark, p.root, s.industries, s.value_types, s.calculations,
-        p.table_root("stream_payroll"), file_pattern="payroll.parquet")
+        spark, folder, s.industries, s.value_types, s.calculations, work, pattern)
     p.store(quarantined, "stream_payroll_quarantine")
     stored = p.store(clean, "stream_clean_payroll", partition_by=["payroll_year"])
     return stored.select(*[F.col(c).cast("int") if c == "payroll_year" else F.col(c)
@@ -566,30 +581,29 @@ def stream_payroll_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    alerts = feeds.late_price_alert_stream(spark, p.root, p.table_root("stream_late_alerts"),
-                                           file_pattern="prices.parquet")
+    folder, pattern, work = p.feed("prices", "stream_late_alerts")
+    alerts = feeds.late_price_alert_stream(spark, folder, work, pattern)
     return p.store(alerts, "late_price_alerts")
 
 
 def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    return feeds.annual_price_stream(spark, p.root, p.src.categories,
-                                     p.table_root("stream_annual_prices"),
-                                     file_pattern="prices.parquet")
+    folder, pattern, work = p.feed("prices", "stream_annual_prices")
+    return feeds.annual_price_stream(spark, folder, p.src.categories, work, pattern)
 
 
 def stream_weekly_prices(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    return feeds.weekly_price_stream(spark, p.root, p.src.categories,
-                                     p.table_root("stream_weekly_prices"),
-                                     file_pattern="prices.parquet")
+    folder, pattern, work = p.feed("prices", "stream_weekly_prices")
+    return feeds.weekly_price_stream(spark, folder, p.src.categories, work, pattern)
 
 
 def refresh_wage_price_mart(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
     """Bring the stored mart up to date in ``runs`` delivery-time slices, then return it."""
     p = Panel(spark, root)
     s = p.src
-    table_root = p.table_root("refreshed_mart")
+    marks = "".join(feed_source(spark, p.root, name)[2] for name in ("prices", "payroll"))
+    table_root = f"{p.table_root('refreshed_mart')}-{hashlib.sha1(marks.encode()).hexdigest()[:12]}"
     for prices_upto, payroll_upto in refresh.delivery_cuts(s.prices, s.payroll, runs):
         refresh.refresh_mart(spark, s.prices, s.payroll, s.categories, s.industries,
                              s.value_types, s.calculations, table_root,
@@ -605,19 +619,16 @@ def research_report_current(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     mart = p.store(p.mart, "mart")
     macro = p.store(p.macro, "macro")
-    mart.createOrReplaceTempView("mart")
-    macro.createOrReplaceTempView("macro")
     return reports.current_report(mart, macro)
 
 
 def research_report_earlier(spark: SparkSession, root: str) -> DataFrame:
     """The earlier analysis: named views, its two stored tables and its five answers."""
     p = Panel(spark, root)
-    p.wages_by_label.createOrReplaceTempView("wages_by_label")
-    p.observations.createOrReplaceTempView("price_observations")
-    p.wage_changes.createOrReplaceTempView("wage_changes")
-    p.growth_gaps.createOrReplaceTempView("growth_gaps")
-    p.store(marts.wage_change_mart(p.product_prices, p.wage_changes), "wage_change_mart")
+    views = {"wages_by_label": p.wages_by_label, "wage_changes": p.wage_changes, "growth_gaps": p.growth_gaps}
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"panelytics_{name}")
+    wages, changes, gaps = (spark.table(f"panelytics_{name}") for name in views)
+    p.store(marts.wage_change_mart(p.product_prices, changes), "wage_change_mart")
     p.store(marts.macro_growth_mart(p.src.economies, p.src.countries), "macro_growth")
-    return reports.earlier_report(p.wages_by_label, p.annual_prices, p.product_prices,
-                                  p.growth_gaps, p.src.economies)
+    return reports.earlier_report(wages, p.annual_prices, p.product_prices, gaps, p.src.economies)

@@ -46,12 +46,17 @@ def kmeans(points: DataFrame, key: str, features: Sequence[str], k: int = 3,
     (squared Euclidean distance; ties go to the lower cluster number) and
     moves each centre to its members' mean; an empty cluster keeps its centre.
     Stops when no assignment changes or after ``max_rounds`` rounds.  Returns
-    the points with ``cluster`` (0..k-1) and ``centre_<feature>`` columns.
+    the points with ``cluster`` (0..k-1) and ``centre_<feature>`` columns; without
+    points an empty result.
     """
     shared_dir(points.sparkSession)  # make sure checkpoints have a home
+    points = points.checkpoint()
     start = points.orderBy(F.col(key).asc()).limit(k).collect()
+    if not start:
+        return points.select("*", F.lit(None).cast("int").alias("cluster"),
+                             *[F.lit(None).cast("double").alias(f"centre_{f}") for f in features])
     centres = [[row[f] for f in features] for row in start]
-    current = points.withColumn("cluster", _nearest(features, centres)).checkpoint()
+    current = points.withColumn("cluster", _nearest(features, centres))
     for round_no in range(1, max_rounds + 1):
         means = {row["cluster"]: [row[f"_m_{f}"] for f in features]
                  for row in current.groupBy("cluster")

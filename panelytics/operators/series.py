@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -86,15 +86,11 @@ def linear_trend(df: DataFrame, keys: Sequence[str], x: str, y: str, min_points:
                .withColumn("_dx", xs - F.col("_mx")).withColumn("_dy", ys - F.col("_my")))
     moments = centred.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.first("_mx").alias("_mx"), F.first("_my").alias("_my"),
-        F.max(F.col(x)).alias("last_x"),
+        F.max(F.col(x)).alias("last_x"), (F.min(ys) < F.max(ys)).alias("_varies"),
         F.sum(F.col("_dx") * F.col("_dx")).alias("_sxx"),
         F.sum(F.col("_dx") * F.col("_dy")).alias("_sxy"),
         F.sum(F.col("_dy") * F.col("_dy")).alias("_syy"))
     return (moments.where(F.col("n") >= min_points)
             .withColumn("slope", F.try_divide(F.col("_sxy"), F.col("_sxx")))
             .withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
-            .withColumn("r2", F.when(F.col("_syy") > 0, F.col("slope") * F.col("_sxy") / F.col("_syy"))))
-
-
-def flag_condition(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
+            .withColumn("r2", F.when(F.col("_varies"), F.col("slope") * F.col("_sxy") / F.col("_syy"))))

@@ -18,8 +18,8 @@ from panelytics.functions.exact import MONEY, exact, exact_mean, ratio, whole_un
 from panelytics.functions.moments import pearson
 from panelytics.operators.clustering import kmeans
 from panelytics.operators.series import decline_streaks, linear_trend, with_previous
-from panelytics.plans.marts import (FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, WAGE_VALUE_TYPE,
-                                    regional_annual_wages)
+from panelytics.plans.marts import (FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, PACK, WAGE_VALUE_TYPE,
+                                    _with_product, regional_annual_wages)
 
 WEEK_SECONDS = 7 * 86_400
 
@@ -69,6 +69,22 @@ def seasonal_price_profile(clean_prices: DataFrame) -> DataFrame:
             .agg(F.avg("_rel").alias("seasonal_factor"), F.count("_rel").alias("n_years")))
 
 
+def regional_seasonal_profile(clean_prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per region, product pack and calendar month: mean over years of monthly mean / yearly mean.
+
+    The yearly mean is the mean of the monthly means.  National rows (NULL region)
+    and packs without a unit are series of their own.
+    """
+    series = ["region_code", *PACK]
+    monthly = (_with_product(clean_prices, categories)
+               .groupBy(*series, "price_year", F.month("date_from").alias("month"))
+               .agg(F.avg("value").alias("_monthly")))
+    yearly = F.avg("_monthly").over(Window.partitionBy(*series, "price_year"))
+    return (monthly.withColumn("_relative", F.col("_monthly") / yearly)
+            .groupBy(*series, "month")
+            .agg(F.avg("_relative").alias("seasonal_factor"), F.count(F.lit(1)).alias("n_years")))
+
+
 def approx_price_quantiles(clean_prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles per category and year (rank error about 1 / accuracy)."""
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
@@ -100,7 +116,7 @@ def approx_wage_median(clean_payroll: DataFrame, industries: DataFrame,
 
 
 def gdp_wage_correlation(alignment: DataFrame, min_years: int = 3) -> DataFrame:
-    """Pearson correlation over years of GDP growth with price and wage growth, per lag."""
+    """Pearson correlation over years of GDP growth with price and wage growth, per lag; always four rows."""
     parts = []
     for measure in ("price", "wage"):
         x, y = F.col("gdp_ratio"), F.col(f"{measure}_ratio")
@@ -109,7 +125,11 @@ def gdp_wage_correlation(alignment: DataFrame, min_years: int = 3) -> DataFrame:
             F.lit(measure).alias("measure"),
             F.count(F.lit(1)).alias("n_years"),
             pearson(x, y).alias("_r")))
-    out = parts[0].unionByName(parts[1])
+    found = parts[0].unionByName(parts[1])
+    pairs = alignment.sparkSession.createDataFrame(
+        [(m, lag) for m in ("price", "wage") for lag in (0, 1)], "measure string, response_lag int")
+    out = (pairs.join(found, ["measure", "response_lag"], "left")
+           .withColumn("n_years", F.coalesce("n_years", F.lit(0))))
     return out.select("measure", F.col("response_lag").cast("int").alias("response_lag"),
                       "n_years", F.when(F.col("n_years") >= min_years, F.col("_r"))
                       .alias("correlation"))

@@ -46,11 +46,13 @@ pairs AS (
     SELECT 'price' AS measure, response_lag, gdp_ratio AS x, price_ratio AS y FROM alignment
     UNION ALL
     SELECT 'wage', response_lag, gdp_ratio, wage_ratio FROM alignment)
-SELECT measure, response_lag, count(*) AS n_years,
-       CASE WHEN count(*) >= 3 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END
+SELECT m.measure, CAST(l.response_lag AS INTEGER) AS response_lag, count(y) AS n_years,
+       CASE WHEN count(y) >= 3 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END
            AS correlation
-FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL
-GROUP BY measure, response_lag"""
+FROM (VALUES ('price'), ('wage')) m(measure), (VALUES (0), (1)) l(response_lag)
+LEFT JOIN (SELECT * FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL) p
+  ON p.measure = m.measure AND p.response_lag = l.response_lag
+GROUP BY m.measure, l.response_lag"""
 
 
 def _trend(source: str, keys: str, value: str) -> str:
@@ -58,12 +60,23 @@ def _trend(source: str, keys: str, value: str) -> str:
 SELECT {keys}, count(*) AS n_years, regr_slope(y, x) AS slope,
        CAST(max(x) + 1 AS INTEGER) AS forecast_year,
        regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1) AS forecast,
-       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+       CASE WHEN max(y) > min(y) THEN regr_r2(y, x) END AS r2
 FROM (SELECT {keys}, CAST(year AS DOUBLE) AS x, CAST({value} AS DOUBLE) AS y FROM {source})
 GROUP BY {keys}
 HAVING count(*) >= 3"""
 
 
+REGIONAL_SEASONAL_PROFILE_SQL = compose(["clean_prices"], """
+SELECT region_code, product, pack_size, unit, month, avg(monthly / yearly) AS seasonal_factor,
+       count(*) AS n_years
+FROM (SELECT *, avg(monthly) OVER (PARTITION BY region_code, product, pack_size, unit, price_year) AS yearly
+      FROM (SELECT p.region_code, k.name AS product, k.price_value AS pack_size, k.price_unit AS unit,
+                   p.price_year, CAST(month(p.date_from AT TIME ZONE 'UTC') AS INTEGER) AS month,
+                   avg(p.value) AS monthly
+            FROM clean_prices p JOIN categories k ON p.category_code = k.code
+            GROUP BY ALL))
+GROUP BY region_code, product, pack_size, unit, month""")
+
 PRICE_TREND_FORECAST_SQL = compose(["annual_prices"],
                                    _trend("annual_prices", "product, pack_size, unit", "price"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.functions.calendar import DAY_MICROS, week_start, year_utc
-from panelytics.functions.exact import MONEY, exact_mean
+from panelytics.functions.exact import MONEY, exact, exact_mean
 from panelytics.operators.quantiles import exact_median
 from panelytics.plans import cleaning
 from panelytics.plans.marts import FULL_TIME_CALCULATION, PACK, WAGE_VALUE_TYPE, _with_product
@@ -36,8 +36,9 @@ def price_outliers(clean_prices: DataFrame, factor: float = 3.0) -> DataFrame:
     """Clean observations above ``factor`` x or below 1/``factor`` of their group's exact median."""
     medians = exact_median(clean_prices, ["category_code", "price_year"], "value", "group_median")
     joined = clean_prices.join(medians, ["category_code", "price_year"])
-    far = ((F.col("value") > F.lit(factor) * F.col("group_median"))
-           | (F.col("value") < F.col("group_median") / F.lit(factor)))
+    value, median = exact("value"), exact("group_median")
+    times = F.lit(str(factor)).cast("decimal(6,3)")
+    far = (value > times * median) | (times * value < median)
     return (joined.where(far)
             .select("id", "category_code", "price_year", "value", "group_median",
                     F.try_divide(F.col("value"), F.col("group_median")).alias("ratio")))

@@ -17,7 +17,8 @@ FROM clean_prices p
 JOIN (SELECT category_code, price_year, median(value) AS group_median
       FROM clean_prices GROUP BY category_code, price_year) m
   ON p.category_code = m.category_code AND p.price_year = m.price_year
-WHERE p.value > 3 * m.group_median OR p.value < m.group_median / 3""")
+WHERE CAST(p.value AS DECIMAL(18,6)) > 3 * CAST(m.group_median AS DECIMAL(18,6))
+   OR 3 * CAST(p.value AS DECIMAL(18,6)) < CAST(m.group_median AS DECIMAL(18,6))""")
 
 PRICE_SERIES_GAPS_SQL = compose(["clean_prices"], """
 SELECT category_code, region_code, min(week) AS first_week, max(week) AS last_week,

@@ -26,17 +26,22 @@ from panelytics.sources.tables import latest_commit, read_stored, write_table
 
 
 def _mark(value: str | None) -> int | None:
-    return int(value) if value else None
+    return int(value) if value and value != "None" else None
+
+
+def _marks(prices: int | None, payroll: int | None) -> dict[str, str]:
+    """Marks to store; a feed that has delivered nothing yet has none."""
+    return {k: str(v) for k, v in (("prices", prices), ("payroll", payroll)) if v is not None}
 
 
 def _window(df: DataFrame, column: str, after: int | None, upto: int | None) -> DataFrame:
-    """Rows delivered in (after, upto], delivery times compared as epoch microseconds."""
-    t = F.unix_micros(F.col(column))
+    """Rows delivered in (after, upto], in epoch microseconds; the reader skips files outside."""
+    t = F.col(column)
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (t > F.lit(after))
+        cond = cond & (t > F.timestamp_micros(F.lit(after)))
     if upto is not None:
-        cond = cond & (t <= F.lit(upto))
+        cond = cond & (t <= F.timestamp_micros(F.lit(upto)))
     return df.where(cond)
 
 
@@ -91,7 +96,7 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
 
     if commit is not None and not years:
         write_table(read_stored(spark, table_root), table_root,
-                    marks={"prices": str(p_hi), "payroll": str(w_hi)})
+                    marks=_marks(p_hi, w_hi))
         return {"years": [], "prices": p_hi, "payroll": w_hi}
 
     year_df = spark.createDataFrame([(y,) for y in years], "year int")
@@ -110,7 +115,7 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
     if commit is not None:
         kept = read_stored(spark, table_root).join(F.broadcast(year_df), "year", "left_anti")
         fresh = kept.unionByName(fresh)
-    write_table(fresh, table_root, marks={"prices": str(p_hi), "payroll": str(w_hi)})
+    write_table(fresh, table_root, marks=_marks(p_hi, w_hi))
     return {"years": years, "prices": p_hi, "payroll": w_hi}
 
 

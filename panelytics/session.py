@@ -55,26 +55,29 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared working folder of the session.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``).  When none
+    This is the folder named by ``spark.checkpoint.dir``, or the one given to
+    ``setCheckpointDir``.  Spark's own checkpoints go to a folder below it that each
+    session names anew; stored tables and stream progress must outlast the session,
+    so they stay beside that one.  When none
     is configured and the session runs in local mode, a private folder is
     created and registered as the checkpoint folder.  On a cluster without a
     configured folder this raises, because an executor-local folder would
     lose data when executors go away.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors")
     folder = tempfile.mkdtemp(prefix="panelytics-")
     sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

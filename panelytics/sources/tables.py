@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -113,6 +114,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.DoubleType()),
     T.StructField("marks", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("columns", T.StringType()),
 ])
 
 
@@ -124,6 +126,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def feed_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None, str]:
+    """Where to stream a table from: its folder, a file-name filter, and a mark of its first file.
+
+    A table stored as a folder of files is streamed from that folder; a single
+    file from the folder it lies in, by its name.  The mark changes when the
+    table's oldest file is replaced, but not when files are added.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [(f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in fs.listStatus(path)
+             if not f.getPath().getName().startswith(("_", "."))]
+    mark = "-".join(map(str, min(files))) if files else ""
+    if fs.getFileStatus(path).isDirectory():
+        return table_path(root, name), None, mark
+    return root, f"{name}.parquet", mark
+
+
 def _commits(spark: SparkSession, table_root: str) -> list:
     path = f"{table_root}/_commits"
     if not path_exists(spark, path):
@@ -138,7 +157,8 @@ def latest_commit(spark: SparkSession, table_root: str) -> dict | None:
     if not rows:
         return None
     row = rows[0]
-    return {"version": row["version"], "folder": row["folder"], "marks": dict(row["marks"] or {})}
+    return {"version": row["version"], "folder": row["folder"], "marks": dict(row["marks"] or {}),
+            "columns": row["columns"]}
 
 
 def write_table(df: DataFrame, table_root: str, *, partition_by: list[str] | None = None,
@@ -155,12 +175,15 @@ def write_table(df: DataFrame, table_root: str, *, partition_by: list[str] | Non
     previous = latest_commit(spark, table_root)
     version = (previous["version"] + 1) if previous else 1
     folder = f"{table_root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    if partition_by:  # rows of one partition meet in few tasks, which write few files
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     record = spark.createDataFrame(
-        [(version, folder, time.time(), {k: str(v) for k, v in (marks or {}).items()})], _COMMIT_SCHEMA)
+        [(version, folder, time.time(), {k: str(v) for k, v in (marks or {}).items()},
+          df.schema.json())], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(
         f"{table_root}/_commits/{version:08d}-{uuid.uuid4().hex[:12]}")
     return folder
@@ -171,4 +194,7 @@ def read_stored(spark: SparkSession, table_root: str) -> DataFrame:
     commit = latest_commit(spark, table_root)
     if commit is None:
         raise FileNotFoundError(f"no committed version of {table_root}")
-    return spark.read.parquet(commit["folder"])
+    reader = spark.read
+    if commit["columns"]:  # a table without rows may have no file to tell its columns
+        reader = reader.schema(T.StructType.fromJson(json.loads(commit["columns"])))
+    return reader.parquet(commit["folder"])
