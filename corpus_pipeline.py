@@ -19,7 +19,7 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are not toxic, by a grammar learned from the labelled ones among them."""
-    labels = jobs.read(spark, root, "labels").select("doc_id", "toxic")
+    labels = jobs.sample_labels(jobs.read(spark, root, "labels").select("doc_id", "toxic"))
     stems = toxicity.learn_stems(docs.select("doc_id", "text").join(labels, "doc_id"))
     return docs.filter(toxicity.toxicity(F.col("text"), stems) < TOXIC_FROM)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelytics.llm import (decontamination, encoding, language, language_model, near_duplicates, nearest, packing,
                             quality, token_counts, token_files, toxicity)
 from panelytics.session import shared_dir
-from panelytics.sources.tables import table_path
+from panelytics.sources.tables import small_side, table_path
 
 SEQUENCE_TOKENS = 1024
 
@@ -35,10 +35,15 @@ def fold(folds: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == part
 
 
+def sample_labels(labels: DataFrame, rows: int = 20_000) -> DataFrame:
+    """About ``rows`` random labels, few enough to be sent to the documents instead of moving their texts."""
+    return small_side(labels.sample(min(1.0, rows / max(1, labels.count())), seed=1))
+
+
 def labelled_documents(spark: SparkSession, root: str, held_out: Column) -> DataFrame:
-    """Documents with their labels, without those held out for evaluation."""
-    labels = read(spark, root, "labels").select("doc_id", "quality", "toxic")
-    return read(spark, root, "documents").select("doc_id", "text").filter(~held_out).join(labels, "doc_id")
+    """A sample of documents with their labels, without those held out for evaluation."""
+    labels = sample_labels(read(spark, root, "labels").select("doc_id", "quality", "toxic").filter(~held_out))
+    return read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
