@@ -8,32 +8,35 @@
 4. Survivors are compared on their full shingle sets, and connected components
    of the confirmed links are the groups of near-duplicates.
 
-A large bucket would give a quadratic number of pairs.  Its members come with
-their texts to one task, which compares each only with those it is not connected
-to yet, starting from the most typical member, and returns links alone.  So no
-possible link goes unchecked.
+A large bucket would give a quadratic number of pairs, so steps 3 and 4 run twice.
+First every document meets only the hub of each of its buckets, the member that
+shares most bands with others; this connects nearly all copies of a text.  Then
+only pairs that are still in different groups meet, so no possible link goes
+unchecked.  Pairs around the same document meet in the same tasks, to which each
+text is sent once and not once for each pair; popular documents get several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
 from math import comb
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.llm.components import connected_components
-from panelytics.llm.scan import NOT_SPACE, find_words, mix, ragged, text_slices, windows
+from panelytics.llm.scan import NOT_SPACE, find_words, mix, text_slices, windows
 from panelytics.llm.storage import stored
 
 BANDS, BAND_ROWS = 40, 5      # misses a pair at similarity 0.75 with a chance of 2 in 100,000
 CHECKS, BATCH = 128, 32
 MISS = 1e-5
-SMALL_BUCKET = 32
-BLOCK_MEMBERS = 10_000
-FULL_PIVOTS = 3
+HELD, ASKING = 500, 2000      # documents that a task holds, and that it compares with them
+HELD_SIGNATURES, ASKING_SIGNATURES = 1000, 20_000
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * BAND_ROWS + CHECKS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,102 +119,122 @@ def _agree(checks: np.ndarray, a: np.ndarray, b: np.ndarray, least: dict[int, in
     return left
 
 
-def _shared(one: np.ndarray, others: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """How many keys of the sorted set ``one`` each chosen set has; set k is ``others[bounds[k]:bounds[k + 1]]``."""
-    sizes = np.diff(bounds)[chosen]
-    keys = others[ragged(bounds[chosen], sizes)]
-    found = one[np.minimum(np.searchsorted(one, keys), len(one) - 1)] == keys
-    return np.bincount(np.repeat(np.arange(len(chosen)), sizes), found, minlength=len(chosen)).astype(np.int64)
+PAIR = "a long, b long, zone long"
+PLACE = ["zone", "block", "part"]
 
 
-def _bucket_links(bucket: int, checks: np.ndarray, bands: np.ndarray, sets: list[np.ndarray],
-                  least: dict[int, int], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the members of one large bucket as far as they are connected.
+def _pairs(rows: Iterable[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, 10_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], ["a", "b", "zone"])
 
-    Only the first pivots meet every member.  For the rest, a pair that also shares
-    an earlier band is left to that band's bucket.
+
+def _met(batches: Iterator[pa.RecordBatch], read: Callable[[pa.Array], Iterable]) -> Iterator[tuple[int, int, int, Any, Any]]:
+    """(a, b, zone, value of a, value of b) for each pair of the rows that :func:`_meet` sends."""
+    place, held = None, {}
+    for batch in batches:
+        places = zip(*(batch.column(k).to_pylist() for k in range(3)))
+        for at, node, partners, value in zip(places, batch.column(3).to_pylist(), batch.column(4).to_pylist(),
+                                             read(batch.column(5))):
+            if at != place:
+                place, held = at, {}
+            if partners is None:
+                held.setdefault(node, []).append(value)
+            else:
+                yield from ((a, node, at[0], one, value) for a in partners for one in held[a])
+
+
+def _plausible(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures leave a chance that they are linked."""
+    for some in batched(_met(batches, pa.Array.to_pylist), 10_000):
+        checks = np.frombuffer(b"".join(c for pair in some for c in pair[3:]), np.uint8).reshape(-1, CHECKS)
+        first = np.arange(0, len(checks), 2)
+        yield from _pairs(some[k][:3] for k in _agree(checks, first, first + 1, least).tolist())
+
+
+def _linked(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose full shingle sets are alike enough."""
+    def alike(one: np.ndarray, other: np.ndarray) -> bool:
+        if not len(one) or not len(other):
+            return False
+        both = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
+        return 100 * both >= percent * (len(one) + len(other) - both)
+
+    return _pairs(pair[:3] for pair in _met(batches, lambda texts: shingles(texts, n)) if alike(*pair[3:]))
+
+
+def _meet(pairs: DataFrame, values: DataFrame, compare: Callable[[Iterator], Iterator]) -> DataFrame:
+    """Those (a, b, zone) pairs that ``compare`` keeps; ``values`` holds what to compare by ``node``.
+
+    The pairs of a zone meet in as many places as its size needs.  A place first
+    receives the documents ``a``, which it holds, then each ``b`` with its partners.
     """
-    keys, bounds = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
-    sizes, group = np.diff(bounds), np.arange(len(sets))
-    typical = np.array([np.bincount(column, minlength=256).argmax() for column in checks[:2000].T])
-    for place, pivot in enumerate(np.argsort(-(checks == typical).sum(axis=1), kind="stable")):
-        others = np.flatnonzero(group != group[pivot])
-        near = others[_agree(checks, np.full(len(others), pivot), others, least)]
-        if place >= FULL_PIVOTS and len(near):
-            first = (bands[near] == bands[pivot]).argmax(axis=1)
-            near = near[bands[pivot][first] == bucket]
-        if len(near):
-            both = _shared(sets[pivot], keys, bounds, near)
-            linked = near[100 * both >= percent * (sizes[pivot] + sizes[near] - both)]
-            yield from ((pivot, k) for k in linked.tolist())
-            group[np.isin(group, group[linked])] = group[pivot]
-
-
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Whole (bucket, cell) groups of a partition sorted by them, and where each begins."""
-    rest: pa.Table | None = None
-    for batch in _and_end(batches):
-        tables = [t for t in (rest, pa.Table.from_batches([batch]) if batch is not None else None) if t is not None]
-        if not tables or not sum(t.num_rows for t in tables):
-            continue
-        table = pa.concat_tables(tables)
-        buckets, cells = (table[c].to_numpy() for c in ("bucket", "cell"))
-        starts = np.flatnonzero(np.append(True, (buckets[1:] != buckets[:-1]) | (cells[1:] != cells[:-1])))
-        done = table.num_rows if batch is None else int(starts[-1])
-        rest = table.slice(done) if batch is not None else None
-        if done:
-            yield table.slice(0, done).combine_chunks(), np.append(starts[starts < done], done)
-
-
-def _pairs_batch(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    pairs = np.column_stack([np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])])
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-
-
-def _checks_of(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["checks"].to_pylist()), np.uint8).reshape(-1, CHECKS)
-
-
-def _small_buckets(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterator[pa.RecordBatch]:
-    """All plausible pairs of buckets with at most ``SMALL_BUCKET`` members."""
-    for table, starts in _grouped(batches):
-        checks, sizes, a, b = _checks_of(table), np.diff(starts), [], []
-        for size in np.unique(sizes).tolist():
-            i, j = np.triu_indices(size, 1)
-            at = starts[:-1][sizes == size]
-            left, right = (at[:, None] + i).reshape(-1), (at[:, None] + j).reshape(-1)
-            kept = _agree(checks, left, right, least)
-            a.append(left[kept])
-            b.append(right[kept])
-        yield _pairs_batch(table["node"].to_numpy(), np.concatenate(a), np.concatenate(b))
-
-
-def _large_buckets(batches: Iterator[pa.RecordBatch], least: dict[int, int], n: int,
-                   percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within the other buckets."""
-    for table, starts in _grouped(batches):
-        checks, buckets = _checks_of(table), table["bucket"].to_pylist()
-        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        for at, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            sets = list(shingles(table["text"].slice(at, end - at).combine_chunks(), n))
-            links = np.array(list(_bucket_links(buckets[at], checks[at:end], bands[at:end], sets, least, percent)),
-                             np.int64).reshape(-1, 2) + at
-            yield _pairs_batch(table["node"].to_numpy(), links[:, 0], links[:, 1])
-
-
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    sizes = pairs.groupBy("zone").agg(F.approx_count_distinct("a").alias("held"), F.count("*").alias("asking"))
+    dealt = pairs.join(sizes, "zone").select(
+        "zone", "a", "b", F.pmod(F.xxhash64("a"), F.ceil(F.col("held") / HELD)).alias("block"),
+        F.pmod(F.xxhash64("b"), F.ceil(F.col("asking") / ASKING)).alias("part"))
+    held = dealt.select(*PLACE, F.col("a").alias("node")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    asking = dealt.groupBy(*PLACE, F.col("b").alias("node")).agg(F.collect_set("a").alias("partners"))
+    rows = held.unionByName(asking).join(values.toDF("node", "value"), "node").select(*PLACE, "node", "partners", "value")
+    return (rows.repartition(*PLACE).sortWithinPartitions(*PLACE, F.col("partners").isNotNull())
+            .mapInArrow(compare, PAIR).distinct())
+
+
+def _across(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Plausible pairs of documents that share a bucket but no group, from rows of :func:`_apart`."""
+    place, held = None, []
     for batch in batches:
-        linked = []
-        for one, other in zip(shingles(batch.column(2), n), shingles(batch.column(3), n)):
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            linked.append(100 * both >= percent * (len(one) + len(other) - both))
-        yield batch.select([0, 1]).append_column("linked", pa.array(linked, pa.bool_()))
+        if not batch.num_rows:
+            continue
+        places = np.column_stack([batch.column(k).to_numpy() for k in range(4)])
+        cuts = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
+        nodes, groups = (batch.column(k).to_numpy() for k in (4, 5))
+        minor = batch.column(6).to_numpy(zero_copy_only=False)
+        checks = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(-1, CHECKS)
+        for at, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            *here, asks = places[at].tolist()
+            if here != place:
+                place, held = here, []
+            if not asks:
+                held.extend(zip(nodes[at:end].tolist(), groups[at:end].tolist(), checks[at:end]))
+                continue
+            for node, group, own in held:
+                others = at + np.flatnonzero((groups[at:end] != group) & (~minor[at:end] | (nodes[at:end] > node)))
+                if len(others):
+                    both = np.concatenate([own[None], checks[others]])
+                    near = others[_agree(both, np.zeros(len(others), np.int64), np.arange(1, len(both)), least)]
+                    yield from _pairs((node, b, zone) for b, zone in zip(nodes[near].tolist(), groups[near].tolist()))
+
+
+def _apart(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, least: dict[int, int]) -> DataFrame:
+    """Plausible pairs of documents in the same bucket but in different groups.
+
+    A bucket's documents outside its largest group are held in blocks, and all its
+    documents pass by each block.
+    """
+    rows = (buckets.filter("members > 2").join(groups, "node", "left")
+            .select("bucket", "node", F.coalesce("component", "node").alias("group")))
+    counted = rows.groupBy("bucket", "group").count()
+    mixed = (counted.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("members"),
+                                           F.count("*").alias("groups")).filter("groups > 1"))
+    rows = (rows.join(mixed, "bucket").join(signatures, "node")
+            .withColumn("minor", F.col("group") != F.col("main.group"))
+            .withColumn("blocks", F.ceil((F.col("members") - F.col("main.count")) / HELD_SIGNATURES))
+            .withColumn("parts", F.ceil(F.col("members") / ASKING_SIGNATURES)))
+    number = F.xxhash64("node")
+
+    def sent(asks: int, block: Column, part: Column) -> DataFrame:
+        to = rows if asks else rows.filter("minor")
+        return (to.withColumn("block", block).withColumn("part", part)
+                .select("bucket", "block", "part", F.lit(asks).cast("long").alias("asks"), "node", "group", "minor", "checks"))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    place = ["bucket", "block", "part"]
+    return (sent(0, F.pmod(number, F.col("blocks")), each("parts"))
+            .unionByName(sent(1, each("blocks"), F.pmod(number, F.col("parts"))))
+            .repartition(*place).sortWithinPartitions(*place, "asks")
+            .mapInArrow(lambda b: _across(b, least), PAIR).distinct())
 
 
 def find_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -234,37 +257,27 @@ def find_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     members = filled.join(classes, (filled["doc_id"] == classes["node"]) & (filled["print"] == classes["print"])
                           & (filled["second"] == classes["second"]), "left_semi")
     members = members.select(F.col("doc_id").alias("node"), "bands", "checks")
+    signatures = members.select("node", "checks")
     placed = members.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    # A bucket beyond BLOCK_MEMBERS is dealt in blocks, and every two blocks meet in a cell.
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("long")
-    own = F.pmod(F.xxhash64("node"), blocks)
-    cells = F.transform(F.sequence(F.lit(0), blocks - 1),
-                        lambda k: F.least(k, own) * blocks + F.greatest(k, own))
-    buckets = placed.join(shared, "bucket").select("node", "bucket", "members", F.explode(cells).alias("cell"))
-    buckets = stored(buckets, "buckets")
-    small, large = (buckets.filter(c).drop("members") for c in (
-        F.col("members") <= SMALL_BUCKET, F.col("members") > SMALL_BUCKET))
-
-    def by_bucket(rows: DataFrame) -> DataFrame:
-        return rows.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        return docs.join(nodes.distinct(), docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"])
-
-    pairs = stored(by_bucket(small.join(members.select("node", "checks"), "node"))
-                   .mapInArrow(lambda b: _small_buckets(b, least), "a long, b long").distinct(), "pairs")
-    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "texts")
-    links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-             .select("a", "b", "one", "other")
-             .mapInArrow(lambda b: _confirm(b, n, percent), "a long, b long, linked boolean")
-             .filter("linked").select("a", "b"))
-    described_large = members.join(texts_of(large.select("node")).withColumnRenamed("doc_id", "node"), "node")
-    links = links.union(by_bucket(large.join(described_large, "node").select(
-        "bucket", "cell", "node", "checks", "bands", "text"))
-        .mapInArrow(lambda b: _large_buckets(b, least, n, percent), "a long, b long"))
-    groups = connected_components(links)
+    buckets = stored(placed.join(shared, "bucket").select("node", "bucket", "members"), "buckets")
+    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(_meet(pairs, texts, lambda b: _linked(b, n, percent)), "links").select("a", "b")
+
+    weights = buckets.groupBy("node").agg(F.sum("members").alias("weight"))
+    hubs = (buckets.join(weights, "node").groupBy("bucket")
+            .agg(F.max(F.struct("weight", "node"))["node"].alias("hub")))
+    stars = (buckets.join(hubs, "bucket").filter("node != hub")
+             .select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub").alias("zone")).distinct())
+    stars = stored(_meet(stored(stars, "stars"), signatures, lambda b: _plausible(b, least)), "stars")
+    near = connected_components(confirmed(stars))
+    tested = stars.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    left = _apart(buckets, near, signatures, least)
+    left = left.join(tested, (F.least("a", "b") == tested["low"]) & (F.greatest("a", "b") == tested["high"]), "left_anti")
+    groups = connected_components(
+        near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(stored(left, "pairs"))))
     owned = described.join(classes, ["n_shingles", "print", "second"], "left").select("doc_id", "n_shingles", "node")
     return (owned.join(groups, "node", "left")
             .select("doc_id", "n_shingles",

@@ -189,8 +189,10 @@ def test_near_duplicates(spark, docs, texts, empty, monkeypatch):
     variants = [" ".join(w if rng.random() > 0.025 else f"v{rng.random()}" for w in base) for _ in range(60)]
     made = [" ".join(base), *variants]
     table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
-    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
-    assert {r[0]: tuple(r)[1:] for r in near_duplicates.find_duplicates(table).collect()} == exact_groups(made)
+    for size in (1000, 7):
+        for name in ("HELD", "ASKING", "HELD_SIGNATURES", "ASKING_SIGNATURES"):
+            monkeypatch.setattr(near_duplicates, name, size)
+        assert {r[0]: tuple(r)[1:] for r in near_duplicates.find_duplicates(table).collect()} == exact_groups(made)
 
 
 def test_components_of_a_path_and_a_star(spark):
