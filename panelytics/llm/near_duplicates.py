@@ -8,11 +8,12 @@
 4. Survivors are compared on their full shingle sets, and connected components
    of the confirmed links are the groups of near-duplicates.
 
-A large bucket would give a quadratic number of pairs, so steps 3 and 4 run twice.
+A large bucket would give a quadratic number of pairs, so steps 3 and 4 run in turns.
 First every document meets only the hub of each of its buckets, the member that
-shares most bands with others; this connects nearly all copies of a text.  Then
-only pairs that are still in different groups meet, so no possible link goes
-unchecked.  Pairs around the same document meet in the same tasks, to which each
+shares most bands with others.  Then documents outside their bucket's main group
+meet the most similar member of another group, which connects nearly all copies of
+a text.  At last all pairs that are still in different groups meet, so no possible
+link goes unchecked.  Pairs around the same document meet in the same tasks, to which each
 text is sent once and not once for each pair; popular documents get several tasks.
 """
 
@@ -151,15 +152,17 @@ def _plausible(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iter
         yield from _pairs(some[k][:3] for k in _agree(checks, first, first + 1, least).tolist())
 
 
+def _alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share at least ``percent`` percent of what they have together."""
+    if not len(one) or not len(other):
+        return False
+    both = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
+    return 100 * both >= percent * (len(one) + len(other) - both)
+
+
 def _linked(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are alike enough."""
-    def alike(one: np.ndarray, other: np.ndarray) -> bool:
-        if not len(one) or not len(other):
-            return False
-        both = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
-        return 100 * both >= percent * (len(one) + len(other) - both)
-
-    return _pairs(pair[:3] for pair in _met(batches, lambda texts: shingles(texts, n)) if alike(*pair[3:]))
+    return _pairs(pair[:3] for pair in _met(batches, lambda texts: shingles(texts, n)) if _alike(*pair[3:], percent))
 
 
 def _meet(pairs: DataFrame, values: DataFrame, compare: Callable[[Iterator], Iterator]) -> DataFrame:
@@ -179,8 +182,13 @@ def _meet(pairs: DataFrame, values: DataFrame, compare: Callable[[Iterator], Ite
             .mapInArrow(compare, PAIR).distinct())
 
 
-def _across(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs of documents that share a bucket but no group, from rows of :func:`_apart`."""
+def _across(batches: Iterator[pa.RecordBatch], least: dict[int, int], n: int, percent: int,
+            confirm: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents that share a bucket but no group, from rows of :func:`_apart`.
+
+    With ``confirm`` all links; each pair is compared only in the first band it shares.
+    Otherwise the most similar partner of each held document.
+    """
     place, held = None, []
     for batch in batches:
         if not batch.num_rows:
@@ -190,33 +198,45 @@ def _across(batches: Iterator[pa.RecordBatch], least: dict[int, int]) -> Iterato
         nodes, groups = (batch.column(k).to_numpy() for k in (4, 5))
         minor = batch.column(6).to_numpy(zero_copy_only=False)
         checks = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(-1, CHECKS)
+        bands = batch.column(8).flatten().to_numpy().reshape(-1, BANDS)
+        sets = list(shingles(batch.column(9), n)) if confirm else [None] * batch.num_rows
         for at, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
             *here, asks = places[at].tolist()
             if here != place:
                 place, held = here, []
             if not asks:
-                held.extend(zip(nodes[at:end].tolist(), groups[at:end].tolist(), checks[at:end]))
+                held.extend((nodes[k], groups[k], checks[k], bands[k], sets[k]) for k in range(at, end))
                 continue
-            for node, group, own in held:
-                others = at + np.flatnonzero((groups[at:end] != group) & (~minor[at:end] | (nodes[at:end] > node)))
-                if len(others):
-                    both = np.concatenate([own[None], checks[others]])
-                    near = others[_agree(both, np.zeros(len(others), np.int64), np.arange(1, len(both)), least)]
-                    yield from _pairs((node, b, zone) for b, zone in zip(nodes[near].tolist(), groups[near].tolist()))
-
-
-def _apart(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, least: dict[int, int]) -> DataFrame:
-    """Plausible pairs of documents in the same bucket but in different groups.
+            for node, group, own, own_bands, own_set in held:
+                apart = groups[at:end] != group
+                if confirm:
+                    apart &= ~minor[at:end] | (nodes[at:end] > node)
+                others = at + np.flatnonzero(apart)
+                if not len(others):
+                    continue
+                both = np.concatenate([own[None], checks[others]])
+                near = others[_agree(both, np.zeros(len(others), np.int64), np.arange(1, len(both)), least)]
+                if confirm:
+                    first = (bands[near] == own_bands).argmax(axis=1)
+                    near = [k for k in near[own_bands[first] == here[0]].tolist() if _alike(own_set, sets[k], percent)]
+                elif len(near):
+                    near = near[[(checks[near] == own).sum(axis=1).argmax()]]
+                yield from _pairs((node, nodes[k], groups[k]) for k in near)
+
+
+def _apart(buckets: DataFrame, groups: DataFrame, described: DataFrame,
+           compare: Callable[[Iterator], Iterator]) -> DataFrame:
+    """What ``compare`` finds among pairs of documents in the same bucket but in different groups.
 
     A bucket's documents outside its largest group are held in blocks, and all its
-    documents pass by each block.
+    documents pass by each block.  ``described`` holds node, checks, bands and text.
     """
     rows = (buckets.filter("members > 2").join(groups, "node", "left")
             .select("bucket", "node", F.coalesce("component", "node").alias("group")))
     counted = rows.groupBy("bucket", "group").count()
     mixed = (counted.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("members"),
                                            F.count("*").alias("groups")).filter("groups > 1"))
-    rows = (rows.join(mixed, "bucket").join(signatures, "node")
+    rows = (rows.join(mixed, "bucket").join(described, "node")
             .withColumn("minor", F.col("group") != F.col("main.group"))
             .withColumn("blocks", F.ceil((F.col("members") - F.col("main.count")) / HELD_SIGNATURES))
             .withColumn("parts", F.ceil(F.col("members") / ASKING_SIGNATURES)))
@@ -225,7 +245,7 @@ def _apart(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, least:
     def sent(asks: int, block: Column, part: Column) -> DataFrame:
         to = rows if asks else rows.filter("minor")
         return (to.withColumn("block", block).withColumn("part", part)
-                .select("bucket", "block", "part", F.lit(asks).cast("long").alias("asks"), "node", "group", "minor", "checks"))
+                .select("bucket", "block", "part", F.lit(asks).cast("long").alias("asks"), "node", "group", "minor", "checks", "bands", "text"))
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
@@ -234,7 +254,7 @@ def _apart(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, least:
     return (sent(0, F.pmod(number, F.col("blocks")), each("parts"))
             .unionByName(sent(1, each("blocks"), F.pmod(number, F.col("parts"))))
             .repartition(*place).sortWithinPartitions(*place, "asks")
-            .mapInArrow(lambda b: _across(b, least), PAIR).distinct())
+            .mapInArrow(compare, PAIR).distinct())
 
 
 def find_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
@@ -272,12 +292,16 @@ def find_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     stars = (buckets.join(hubs, "bucket").filter("node != hub")
              .select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub").alias("zone")).distinct())
     stars = stored(_meet(stored(stars, "stars"), signatures, lambda b: _plausible(b, least)), "stars")
-    near = connected_components(confirmed(stars))
-    tested = stars.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    left = _apart(buckets, near, signatures, least)
-    left = left.join(tested, (F.least("a", "b") == tested["low"]) & (F.greatest("a", "b") == tested["high"]), "left_anti")
-    groups = connected_components(
-        near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(stored(left, "pairs"))))
+    groups = connected_components(confirmed(stars))
+
+    def joined(links: DataFrame) -> DataFrame:
+        return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                    .union(links.select("a", "b")))
+
+    plain = members.withColumn("text", F.lit(None).cast("string"))
+    groups = joined(confirmed(stored(_apart(buckets, groups, plain, lambda b: _across(b, least, n, percent, False)), "pairs")))
+    whole = members.join(texts.toDF("node", "text"), "node")
+    groups = joined(_apart(buckets, groups, whole, lambda b: _across(b, least, n, percent, True)))
     owned = described.join(classes, ["n_shingles", "print", "second"], "left").select("doc_id", "n_shingles", "node")
     return (owned.join(groups, "node", "left")
             .select("doc_id", "n_shingles",
