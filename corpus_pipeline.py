@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelytics.llm import decontamination, jobs, language, near_duplicates, packing, toxicity
 from panelytics.llm.storage import stored
+from panelytics.sources.tables import small_side
 
 TOXIC_FROM = 0.3
 
@@ -35,12 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Of rows that repeat a ``doc_id`` and its text one stays; rows with a null ``doc_id`` all stay.
     """
-    groups = near_duplicates.find_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select("doc_id")
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    groups = stored(near_duplicates.find_duplicates(docs).select("doc_id", "component_id"), "groups")
+    others = small_side(groups.filter("doc_id != component_id").select("doc_id").distinct())
+    repeated = small_side(groups.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    # Repeated ids are split off first, so that texts move at most once, for the removal of the others.
+    single = docs.join(repeated, "doc_id", "left_anti").join(others, "doc_id", "left_anti")
+    once = (docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti")
+            .dropDuplicates(["doc_id", "text"]))
+    return single.unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
