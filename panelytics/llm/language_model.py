@@ -131,7 +131,7 @@ def _score(blocks: pa.Table, lists: pa.Table, order: int, n_words: int, backoff:
     return pa.concat_tables(parts)
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, least: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, least: int = 2) -> DataFrame:
     """Score every whole text by n-grams up to ``order``, counted over all texts.
 
     Returns (doc_id, n_words, log_score, mean_log_score) for every row.  Words are

@@ -243,6 +243,13 @@ def test_language_model_scores(docs, texts, empty, order):
     assert language_model.score_documents(empty, order).count() == 0
 
 
+def test_two_words_of_history_count_unless_told_otherwise(spark):
+    # "c" follows "b" half the time, but always after "a b".
+    table = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x b d"), (4, "x b d")], "doc_id long, text string")
+    found = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(table).collect()}
+    assert found[1] == pytest.approx(math.log(2 / 12) + math.log(2 / 2) + math.log(2 / 2))
+
+
 def test_languages(spark):
     rng = random.Random(4)
     sounds = {"north": "ak ol und ver ist", "south": "ra mi elo que sta"}
