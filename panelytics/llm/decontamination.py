@@ -13,8 +13,9 @@ distinct words, whatever the corpus size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,18 +122,30 @@ class Postings:
         ends = self.bounds[np.searchsorted(self.bounds, starts, side="right")]
         return starts[starts + len(terms) <= ends]
 
-    def near(self, terms: np.ndarray, within: int) -> np.ndarray:
-        """Positions of the rarest term with every other term at most ``within`` words away, same document."""
-        order = np.argsort(self.lists[terms + 1] - self.lists[terms], kind="stable")
-        anchors = self.of(terms[order[0]])
+    def near(self, terms: np.ndarray, within: int, missing: int = 0) -> np.ndarray:
+        """Positions of the rarest term with every other term at most ``within`` words away, same document.
+
+        A term given several times must occur as often.  Up to ``missing`` of the terms may
+        be absent; as the rarest can be among them, the next rarest are then looked up too.
+        """
+        terms, first, times = np.unique(terms, return_index=True, return_counts=True)
+        order = np.lexsort((first, self.lists[terms + 1] - self.lists[terms]))
+        terms, times = terms[order], times[order]
+        needed = int(np.searchsorted(np.cumsum(times), missing, side="right")) + 1
+        anchors = np.unique(np.concatenate([self.of(t) for t in terms[:needed]]))
         after = np.searchsorted(self.bounds, anchors, side="right")
         low = np.maximum(anchors - within, self.bounds[after - 1])
         high = np.minimum(anchors + within, self.bounds[after] - 1)
-        keep = np.ones(len(anchors), bool)
-        for k in order[1:]:
-            listed = self.of(terms[k])
-            keep &= np.searchsorted(listed, low) < np.searchsorted(listed, high, side="right")
-        return anchors[keep]
+        absent = np.zeros(len(anchors), np.int64)
+        for term, n in zip(terms, times):
+            listed = self.of(term)
+            seen = np.searchsorted(listed, high, side="right") - np.searchsorted(listed, low)
+            absent += np.maximum(n - seen, 0)
+            keep = absent <= missing
+            anchors, low, high, absent = anchors[keep], low[keep], high[keep], absent[keep]
+            if not len(anchors):
+                break
+        return anchors
 
 
 def _find_phrases(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[pa.RecordBatch]:
@@ -170,6 +183,29 @@ def _find_phrases(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterat
                 "items": pa.array([sorted(x) for x in found], pa.list_(pa.string()))})
 
 
+def _find_near(batches: Iterator[pa.RecordBatch], phrases: Phrases, window: int, within: int,
+               missing: int) -> Iterator[pa.RecordBatch]:
+    """Per block, the places in its documents where the words of phrases lie close together."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            index = Postings(phrases.terms, *(batch.column(k)[row].as_py() for k in (2, 3, 4)))
+            sizes = np.diff(index.lists)
+            found: set[tuple[int, str]] = set()
+            for words, owners in zip(phrases.words, phrases.items):
+                terms = index.numbers(words)
+                spare = missing * words.shape[1] // window
+                for k in np.flatnonzero((sizes[terms] == 0).sum(axis=1) <= spare).tolist():
+                    for at in index.near(terms[k], within, spare).tolist():
+                        found.update((at, phrases.names[i]) for i in owners[k])
+            places = sorted(found)
+            at = np.array([p for p, _ in places], np.int64)
+            doc = np.searchsorted(index.bounds, at, side="right") - 1
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(1)[row].values.take(pa.array(doc)),
+                "item": pa.array([name for _, name in places], pa.string()),
+                "position": pa.array(at - index.bounds[doc])})
+
+
 def _covered(stretches: Column) -> Column:
     """Words inside any of several stretches, which may overlap."""
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto"))
@@ -191,17 +227,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     benchmark is searched block by block over the same documents, and each
     document's stretches are then united.
     """
-    items = items.select(F.col("item_id").cast("string"), "text")
-    blocks = -(-items.count() // ITEMS_PER_BLOCK) or 1
-    if blocks == 1:
-        found = _search(docs, items, window)
-    else:
-        docs = stored(docs.select("doc_id", "text"), "documents")
-        parts = [_search(docs, items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k), window)
-                 for k in range(blocks)]
-        found = parts[0]
-        for part in parts[1:]:
-            found = found.unionByName(part)
+    parts = _search(docs, items, window, _find_phrases, "row long, doc_id {kind}, n_words long, "
+                    "stretches array<struct<first: long, end: long>>, items array<string>")
+    found = reduce(DataFrame.unionByName, parts)
+    if len(parts) > 1:
         found = found.groupBy("row").agg(
             F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("stretches")).alias("stretches"),
@@ -209,11 +238,40 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     return found.select("doc_id", "n_words", _covered(F.col("stretches")).alias("n_hit"), "items")
 
 
-def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    phrases = item_phrases(items.toArrow(), window)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    index = stored(build_index(docs, phrases.terms), "postings")
-    held = docs.sparkSession.sparkContext.broadcast(phrases)
-    return index.mapInArrow(lambda b: _find_phrases(b, held.value),
-                            f"row long, doc_id {kind}, n_words long, "
-                            "stretches array<struct<first: long, end: long>>, items array<string>")
+def find_near_passages(docs: DataFrame, items: DataFrame, window: int = 10, within: int = 15,
+                       missing: int = 2) -> DataFrame:
+    """Where documents have the words of benchmark items close together, in any order.
+
+    Finds passages that :func:`find_passages` misses because words were inserted, changed
+    or moved.  A run of ``window`` words of an item matches around a word of it that has
+    the others at most ``within`` words away; up to ``missing`` of them may be absent, and
+    proportionally fewer of an item shorter than ``window``.
+
+    Returns (doc_id, item, position) for every such word: the item's id and the word's
+    place in the document, from 0.  Documents without a match have no row.  Null,
+    empty and repeated rows are treated as in :func:`find_passages`.
+    """
+    return reduce(DataFrame.unionByName, _search(
+        docs, items, window, lambda b, phrases: _find_near(b, phrases, window, within, missing),
+        "doc_id {kind}, item string, position long"))
+
+
+def _search(docs: DataFrame, items: DataFrame, window: int,
+            find: Callable[[Iterator[pa.RecordBatch], Phrases], Iterator[pa.RecordBatch]],
+            columns: str) -> list[DataFrame]:
+    """What ``find`` returns from the stored postings, for each block of items."""
+    items = items.select(F.col("item_id").cast("string"), "text")
+    blocks = -(-items.count() // ITEMS_PER_BLOCK) or 1
+    if blocks > 1:
+        docs = stored(docs.select("doc_id", "text"), "documents")
+    columns = columns.format(kind=docs.schema["doc_id"].dataType.simpleString())
+
+    def search(some: DataFrame) -> DataFrame:
+        phrases = item_phrases(some.toArrow(), window)
+        index = stored(build_index(docs, phrases.terms), "postings")
+        held = docs.sparkSession.sparkContext.broadcast(phrases)
+        return index.mapInArrow(lambda b: find(b, held.value), columns)
+
+    if blocks == 1:
+        return [search(items)]
+    return [search(items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)) for k in range(blocks)]

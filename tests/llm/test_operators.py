@@ -165,6 +165,24 @@ def test_proximity_search():
     assert index.phrase(np.array([number["f"], number["a"]])).tolist() == [6]
 
 
+def test_altered_benchmark_passages(spark, monkeypatch):
+    passage = [f"w{k}" for k in range(30)]
+    inserted = [w for k, w in enumerate(passage) for w in ([w, "new"] if k % 5 == 4 else [w])]
+    changed = ["new" if k % 5 == 4 else w for k, w in enumerate(passage)]
+    scattered = [w for word in passage for w in [word, *["new"] * 9]]
+    made = [passage, inserted, changed, scattered, ["other", "words"], passage[:5]]
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(made)] + [(6, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, "other words"), (3, None), (4, "other thing")],
+                                  "item_id long, text string")
+    exact = {r["doc_id"] for r in decontamination.find_passages(table, items).filter("n_hit > 0").collect()}
+    assert exact == {0, 4}
+    for block in (1000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", block)
+        rows = decontamination.find_near_passages(table, items).collect()
+        assert {(r["doc_id"], r["item"]) for r in rows} == {(0, "1"), (1, "1"), (2, "1"), (4, "2")}
+        assert len(rows) == len(set(rows)) and all(made[r["doc_id"]][r["position"]] != "new" for r in rows)
+
+
 def exact_groups(texts, percent=75):
     sets = []
     for t in texts:
