@@ -26,8 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language of the corpus; those without text or letters have none."""
-    found = language.identify(F.col("text"), language.learn_profiles(docs))
+    """Documents in a language of the corpus; those without text or letters have none.
+
+    If no document tells its language, all with letters stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.filter(language.has_letters(F.col("text")))
+    found = language.identify(F.col("text"), profiles)
     return docs.filter(found["lang"] != language.UNDETERMINED)
 
 

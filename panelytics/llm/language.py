@@ -143,6 +143,15 @@ def out_of_place(codes: np.ndarray, profiles: Profiles) -> np.ndarray:
     return np.where(ranks == profiles.length, profiles.length, apart).sum(axis=0) / (profiles.length * len(codes))
 
 
+def has_letters(text: Column) -> Column:
+    """Whether each whole text has any letter; a null text has none."""
+    def tell(texts: pa.Array) -> pa.Array:
+        return pa.array([len(_letter_runs(part, k)) > 2 for part in text_slices(texts) for k in range(part.count)],
+                        pa.bool_())
+
+    return F.arrow_udf(tell, "boolean")(text)
+
+
 RESULT = "struct<lang: string, score: double>"
 
 

@@ -1,4 +1,4 @@
-"""The stage that keeps one document of each group of near-duplicates, on texts made up for the test."""
+"""Stages from raw documents to packed sequences, on texts made up for the test."""
 
 from __future__ import annotations
 
@@ -21,3 +21,10 @@ def test_one_document_of_each_group_stays(spark, monkeypatch, limit):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["component_id"] for r in kept.collect()) == ["a", "d", "e", "f", "g", "h"]
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "plain words", None), (2, "été", None), (3, "12 ... ?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_undetermined(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
