@@ -92,7 +92,8 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
             for k in range(BAND_ROWS):
                 keys = mix(keys + rows[:, :, k])
             bands.extend(mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-            checks.extend(row.tobytes() for row in (least[:, BANDS * BAND_ROWS:] >> np.uint32(24)).astype(np.uint8))
+            # The lowest bytes: in a long text all minima are small, so their highest bytes are 0.
+            checks.extend(row.tobytes() for row in least[:, BANDS * BAND_ROWS:].astype(np.uint8))
             held.clear()
 
         for found in shingles(batch.column(1), n):

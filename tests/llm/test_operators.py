@@ -213,6 +213,16 @@ def test_near_duplicates(spark, docs, texts, empty, monkeypatch):
         assert {r[0]: tuple(r)[1:] for r in near_duplicates.find_duplicates(table).collect()} == exact_groups(made)
 
 
+def test_signatures_tell_long_texts_apart():
+    one, other = ([f"{name}{k}" for k in range(2000)] for name in ("a", "b"))
+    texts = [" ".join(one), " ".join(other), " ".join([*one[:-20], *other[:20]])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array([0, 1, 2]), "text": pa.array(texts)})
+    described = next(near_duplicates._describe(iter([batch]), 5))
+    checks = np.frombuffer(b"".join(described["checks"].to_pylist()), np.uint8).reshape(3, -1)
+    left = near_duplicates._agree(checks, np.array([0, 0]), np.array([1, 2]), near_duplicates.least_matches(0.75))
+    assert left.tolist() == [1]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
