@@ -156,7 +156,7 @@ def fit(lines: Lines, labels: np.ndarray, rounds: int = 300) -> LineField:
 
 
 def learn(labelled: DataFrame, documents: int = 3000) -> LineField:
-    """Train on (text, quality) rows, quality 0 or 1, at most about ``documents`` of each.
+    """Train on all lines of (text, quality) rows, quality 0 or 1, at most about ``documents`` of each.
 
     Other labels and null texts are left out; without rows every line is as likely good as bad.
     """
@@ -170,7 +170,7 @@ def learn(labelled: DataFrame, documents: int = 3000) -> LineField:
             for part in text_slices(batch.column(1)):
                 lines = line_features(part)
                 for k in range(part.count):
-                    a, b = lines.bounds[k], min(lines.bounds[k + 1], lines.bounds[k] + 200)
+                    a, b = lines.bounds[k], lines.bounds[k + 1]
                     yield pa.RecordBatch.from_pydict({
                         "quality": batch.column(0)[part.first + k:part.first + k + 1],
                         "features": pa.array([lines.features[a:b].tobytes()], pa.binary())})

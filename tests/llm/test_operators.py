@@ -334,3 +334,9 @@ def test_quality_separates_junk(spark):
     asked = spark.createDataFrame([(0, line()), (1, "OAK### ELM###\nFIR### ELM###"), (2, None), (3, " \n ")], "k int, text string")
     found = dict(asked.select("k", quality.quality(asked["text"], field)).collect())
     assert found[0] > 0.7 > found[1] and found[2] == found[3] == 0
+
+
+def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda lines, labels: dict(zip(labels.tolist(), np.diff(lines.bounds).tolist())))
+    rows = [("\n".join(["a fine line."] * 300), 0), ("one\ntwo", 1)]
+    assert quality.learn(spark.createDataFrame(rows, "text string, quality int")) == {0: 300, 1: 2}
