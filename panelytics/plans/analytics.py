@@ -43,14 +43,14 @@ def rolling_price_mean(clean_prices: DataFrame, weeks: int = 4) -> DataFrame:
 
 def food_price_index(annual_prices: DataFrame) -> DataFrame:
     """Geometric-mean index of product price relatives against the first price year (= 100)."""
-    base_year = Window.partitionBy()
-    with_base = annual_prices.withColumn("_base_year", F.min("year").over(base_year))
-    base = (with_base.where(F.col("year") == F.col("_base_year"))
+    # With the price, this reads the same columns as the rest, so that the yearly means are computed once.
+    first = annual_prices.agg(F.min(F.struct("year", "price"))["year"].alias("_base_year"))
+    base = (annual_prices.join(F.broadcast(first), F.col("year") == F.col("_base_year"))
             .select("product", "pack_size", "unit", F.col("price").alias("_base_price")))
-    keys = (with_base["product"].eqNullSafe(base["product"])
-            & with_base["pack_size"].eqNullSafe(base["pack_size"])
-            & with_base["unit"].eqNullSafe(base["unit"]))
-    paired = (with_base.alias("t").join(base.alias("b"), keys)
+    keys = (F.col("t.product").eqNullSafe(F.col("b.product"))
+            & F.col("t.pack_size").eqNullSafe(F.col("b.pack_size"))
+            & F.col("t.unit").eqNullSafe(F.col("b.unit")))
+    paired = (annual_prices.alias("t").join(base.alias("b"), keys)
               .where((F.col("t.price") > 0) & (F.col("_base_price") > 0)))
     log_rel = F.log(F.col("t.price").cast("double") / F.col("_base_price").cast("double"))
     return (paired.groupBy(F.col("t.year").alias("year"))

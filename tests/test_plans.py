@@ -24,6 +24,10 @@ def test_no_python_and_no_pairing_of_all_rows(spark, small_root, name):
         assert forbidden not in plan, forbidden
 
 
+def test_the_first_price_year_is_found_without_a_window(spark, small_root):
+    assert "Window [min(year" not in plan_text(jobs.food_price_index(spark, small_root))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_root):
     # Reports on the raw feed filter before any merge, so the filter and the
     # column list reach the Parquet reader.  (After a merge they cannot: a
