@@ -19,8 +19,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelytics.catalog import Catalog
 from panelytics.plans import (analytics, cleaning, earlier, growth, marts, quality, questions, refresh,
-                              reports)
+                              reports, vintages)
 from panelytics.functions.calendar import year_utc
 from panelytics.session import apply_job_conf, shared_dir
 from panelytics.sources.tables import Sources, feed_source, read_stored, read_table, write_table
@@ -509,9 +510,33 @@ def regional_real_wage(spark: SparkSession, root: str) -> DataFrame:
                                      marts.regional_annual_prices(p.clean_prices, p.src.categories))
 
 
+def price_growth_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and pack: its part in the growth of the mean food price."""
+    return growth.price_growth_contributions(Panel(spark, root).mart)
+
+
+def growth_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly price and wage growth as known at the end of each release year."""
+    s = Panel(spark, root).src
+    return vintages.growth_vintages(s.prices, s.payroll, s.categories, s.industries, s.value_types, s.calculations)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the trend forecasts on past years beside those of repeating the last value."""
+    p = Panel(spark, root)
+    return analytics.forecast_backtest(p.annual_prices, p.annual_wages)
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered row of both feeds, per month of delivery."""
+    s = Panel(spark, root).src
+    return quality.delivery_reconciliation(s.prices, s.payroll, s.categories, s.industries, s.value_types,
+                                           s.calculations)
+
+
 def price_volatility(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     return quality.price_volatility(p.clean_prices, p.src.categories)
@@ -611,6 +636,57 @@ def refresh_wage_price_mart(spark: SparkSession, root: str, runs: int = 4) -> Da
     return read_stored(spark, table_root)
 
 
+# ---------------------------------------------------------------------------
+# Tables and views by name
+
+CATALOG_TABLES = ("mart", "macro", "wage_change_mart", "macro_growth")
+
+
+def open_catalog(spark: SparkSession, root: str) -> Catalog:
+    """The stored tables and the views of ``root`` under their names.
+
+    The tables must have been stored before (by :func:`analysis_catalog` or the jobs that
+    build one of them), in this session or an earlier one with the same shared folder.
+    """
+    return _catalog(Panel(spark, root))
+
+
+def _catalog(p: Panel) -> Catalog:
+    views = {
+        "annual_wages_by_label": lambda c: p.wages_by_label,
+        "wages_in_years": lambda c: earlier.in_years(c.read("annual_wages_by_label")),
+        "price_observations": lambda c: p.observations,
+        "prices_in_years": lambda c: earlier.in_years(p.annual_prices),
+        "wage_growth_pct": lambda c: earlier.wage_growth_pct(c.read("annual_wages_by_label")),
+        "price_growth_pct": lambda c: earlier.price_growth_pct(
+            marts.yearly_product_prices(c.read("price_observations"))),
+        "growth_gaps": lambda c: earlier.growth_gaps(c.read("wage_growth_pct"), c.read("price_growth_pct")),
+        "growth_gap_alerts": lambda c: earlier.growth_gap_alerts(c.read("growth_gaps")),
+        "wage_changes": lambda c: earlier.wage_changes(c.read("annual_wages_by_label")),
+    }
+    return Catalog(p.spark, p.root, {name: p.table_root(name) for name in CATALOG_TABLES}, views)
+
+
+def analysis_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four result tables, name the nine views, and report what each holds when read by name.
+
+    Both feeds are merged once; their clean rows are kept (memory, spilling to disk) while
+    the tables are written and the views counted.
+    """
+    p = Panel(spark, root)
+    clean = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (p.clean_prices, p.clean_payroll)]
+    try:
+        tables = {"mart": p.mart, "macro": p.macro,
+                  "wage_change_mart": marts.wage_change_mart(p.product_prices, p.wage_changes),
+                  "macro_growth": marts.macro_growth_mart(p.src.economies, p.src.countries)}
+        for name in CATALOG_TABLES:
+            p.store(tables[name], name)
+        return p.store(_catalog(p).summary(), "catalog_summary")
+    finally:
+        for df in clean:
+            df.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # End-to-end reports
 

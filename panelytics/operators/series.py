@@ -94,3 +94,29 @@ def linear_trend(df: DataFrame, keys: Sequence[str], x: str, y: str, min_points:
             .withColumn("slope", F.try_divide(F.col("_sxy"), F.col("_sxx")))
             .withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
             .withColumn("r2", F.when(F.col("_varies"), F.col("slope") * F.col("_sxy") / F.col("_syy"))))
+
+
+def prefix_trend(df: DataFrame, keys: Sequence[str], x: str, y: str, min_points: int = 3) -> DataFrame:
+    """For every row, the least-squares line through the entity's earlier rows, read at the row's ``x``.
+
+    Adds ``trend`` (the line's value) and ``latest`` (``y`` of the row before).  Rows with
+    fewer than ``min_points`` earlier ones are dropped.  ``x`` is an integer and ``y`` a
+    decimal with 2 places; rows without either are ignored.  The sums that define each
+    line are running sums over the rows before, so no line is fitted anew, and ``x``
+    counts from the entity's first row, which keeps the sums small and exact.
+    """
+    ordered = _window(keys, x)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow - 1)
+    step = F.col("_step")
+    sums = {"_n": F.count(step), "_sx": F.sum(step), "_sxx": F.sum(step * step), "_sy": F.sum(y),
+            "_sxy": F.sum(step * F.col(y))}
+    points = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .withColumn("_step", (F.col(x) - F.first(x).over(ordered)).cast("decimal(6,0)")))
+    known = points.select("*", *[s.over(earlier).alias(name) for name, s in sums.items()],
+                          F.lag(y).over(ordered).alias("latest")).where(F.col("_n") >= min_points)
+    n, sx, sxx = (F.col(c).cast("decimal(9,0)") for c in ("_n", "_sx", "_sxx"))
+    spread = n * sxx - sx * sx
+    slope = F.try_divide((n * F.col("_sxy") - sx * F.col("_sy")).cast("double"), spread.cast("double"))
+    centre = F.try_divide(sx, n).cast("double")
+    trend = F.col("_sy").cast("double") / n.cast("double") + slope * (step.cast("double") - centre)
+    return known.withColumn("trend", trend).drop("_step", *sums)

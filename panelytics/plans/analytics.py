@@ -17,7 +17,7 @@ from panelytics.functions.calendar import week_start
 from panelytics.functions.exact import MONEY, exact, exact_mean, ratio, whole_units
 from panelytics.functions.moments import pearson
 from panelytics.operators.clustering import kmeans
-from panelytics.operators.series import decline_streaks, linear_trend, with_previous
+from panelytics.operators.series import decline_streaks, linear_trend, prefix_trend, with_previous
 from panelytics.plans.marts import (FULL_TIME_CALCULATION, HEADCOUNT_VALUE_TYPE, PACK, WAGE_VALUE_TYPE,
                                     _with_product, regional_annual_wages)
 
@@ -152,6 +152,29 @@ def wage_trend_forecast(annual_wages: DataFrame, min_years: int = 3) -> DataFram
                      ["industry"])
 
 
+def forecast_backtest(annual_prices: DataFrame, annual_wages: DataFrame, min_years: int = 3) -> DataFrame:
+    """Mean error of the trend forecast on past years, beside that of repeating the last known value.
+
+    Every year of a series with ``min_years`` earlier ones is a test: the trend through all
+    earlier years and the latest earlier value are compared with what came.  One row per
+    pack and per industry with a test.
+    """
+    def errors(series: DataFrame, keys: list[str], value: str) -> DataFrame:
+        tests = prefix_trend(series, keys, "year", value, min_years)
+        trend = F.avg(F.abs(F.col("trend") - F.col(value).cast("double")))
+        naive = F.avg(F.abs(F.col("latest") - F.col(value)).cast("double"))
+        return tests.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_tests"), F.round(trend, 6).alias("trend_error"),
+                                        F.round(naive, 6).alias("naive_error"))
+
+    scores = ["n_tests", "trend_error", "naive_error"]
+    prices = errors(annual_prices, PACK, "price").select(
+        F.lit("price").alias("measure"), F.col("product").alias("series"), "pack_size", "unit", *scores)
+    wages = errors(annual_wages, ["industry"], "wage").select(
+        F.lit("wage").alias("measure"), F.col("industry").alias("series"),
+        F.lit(None).cast("double").alias("pack_size"), F.lit(None).cast("string").alias("unit"), *scores)
+    return prices.unionByName(wages)
+
+
 def product_growth_clusters(product_means: DataFrame, k: int = 3) -> DataFrame:
     """Products clustered on (mean ratio, spread of ratios), products with 2+ ratios."""
     points = (product_means.where(F.col("n_ratios") >= 2)

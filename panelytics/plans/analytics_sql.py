@@ -195,3 +195,23 @@ FROM (SELECT country, year, gdp,
       FROM economies
       WINDOW wb AS (PARTITION BY country ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
              wa AS (PARTITION BY country ORDER BY year ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))"""
+
+FORECAST_BACKTEST_SQL = compose(["annual_prices", "annual_wages"], """
+SELECT * FROM (
+WITH series AS (
+    SELECT 'price' AS measure, product AS series, pack_size, unit, year, CAST(price AS DOUBLE) AS y
+    FROM annual_prices
+    UNION ALL
+    SELECT 'wage', industry, NULL, NULL, year, CAST(wage AS DOUBLE) FROM annual_wages),
+tests AS (
+    SELECT t.measure, t.series, t.pack_size, t.unit, t.year, t.y,
+           regr_slope(e.y, e.year - t.year) AS slope, avg(e.y) AS mean_y, avg(e.year - t.year) AS mean_x,
+           max_by(e.y, e.year) AS latest
+    FROM series t JOIN series e
+      ON e.measure = t.measure AND e.series = t.series AND e.pack_size IS NOT DISTINCT FROM t.pack_size
+     AND e.unit IS NOT DISTINCT FROM t.unit AND e.year < t.year
+    GROUP BY t.measure, t.series, t.pack_size, t.unit, t.year, t.y HAVING count(*) >= 3)
+SELECT measure, series, pack_size, unit, count(*) AS n_tests,
+       round(avg(abs(mean_y - slope * mean_x - y)), 6) AS trend_error,
+       round(avg(abs(latest - y)), 6) AS naive_error
+FROM tests GROUP BY measure, series, pack_size, unit)""")

@@ -14,6 +14,8 @@
   region's own food price index.
 * :func:`industry_real_wage` - per industry, the wage index deflated by the
   chained food price index.
+* :func:`price_growth_contributions` - per year and pack, its part in the
+  growth of the mean food price.
 
 Everything here starts from the yearly tables (packs x years, regions x packs
 x years, industries x years), which the map-side combined aggregations in
@@ -29,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelytics.functions.exact import exact_mean, pct_change, ratio
+from panelytics.functions.exact import MONEY, exact_mean, pct_change, ratio
 from panelytics.functions.moments import ls_slope, pearson
 from panelytics.operators.series import period_steps
 from panelytics.plans.marts import PACK
@@ -270,3 +272,35 @@ def industry_real_wage(annual_wages: DataFrame, price_indices: DataFrame) -> Dat
             .select("year", "industry", "wage", wage_index.alias("wage_index"),
                     price_index.alias("price_index"),
                     (F.lit(100.0) * wage_index / price_index).alias("real_wage_index")))
+
+
+def price_growth_contributions(mart: DataFrame) -> DataFrame:
+    """Each year's growth of the mean food price, split into what every pack contributed.
+
+    A year ``t`` is compared with the mart year before it, ``s``.  With ``M`` the mean
+    price of ``s`` and ``n`` the packs priced in ``t``, a pack priced in both years
+    contributes its price change, one that entered its distance from ``M``, and one that
+    left the distance of ``M`` from its old price, each as a percentage of ``n * M``.
+    A year's contributions therefore add up to the percent change of the mean price.
+
+    Both years' prices are laid under ``t`` and meet in one aggregation, in which a
+    missing unit is a unit like any other.  Differences from the mean are multiplied by
+    the number of old packs first, so that they are exact decimals.
+    """
+    prices = mart.select("year", *PACK, "price").distinct()
+    steps = period_steps(prices, "year").where(F.col("prev_year").isNotNull())
+    absent = F.lit(None).cast(MONEY)
+    now = prices.join(F.broadcast(steps.select("year")), "year").withColumn("prev_price", absent)
+    before = (prices.withColumnRenamed("year", "prev_year").join(F.broadcast(steps), "prev_year")
+              .select("year", *PACK, absent.alias("price"), F.col("price").alias("prev_price")))
+    both = (now.unionByName(before).groupBy("year", *PACK)
+            .agg(F.max("price").alias("price"), F.max("prev_price").alias("prev_price")))
+    totals = both.groupBy("year").agg(F.count("price").alias("_n"), F.count("prev_price").alias("_m"),
+                                      F.sum("prev_price").alias("_sum"))
+    price, prev, m = F.col("price"), F.col("prev_price"), F.col("_m").cast("decimal(9,0)")
+    status = F.when(prev.isNull(), "entered").when(price.isNull(), "left").otherwise("stayed")
+    change = (F.when(prev.isNull(), price * m - F.col("_sum")).when(price.isNull(), F.col("_sum") - prev * m)
+              .otherwise((price - prev) * m))
+    return (both.join(F.broadcast(totals), "year")
+            .select("year", *PACK, "price", "prev_price", status.alias("status"),
+                    ratio(change * F.lit(100), F.col("_n") * F.col("_sum")).alias("contribution_pp")))

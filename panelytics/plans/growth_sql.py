@@ -164,3 +164,23 @@ SELECT r.year, r.industry, r.wage, 100.0 * {ratio('r.wage', 'b.wage')} AS wage_i
 FROM wage_rows r
 JOIN base bb ON bb.industry = r.industry
 JOIN wage_rows b ON b.industry = r.industry AND b.year = bb.base_year)""")
+
+PRICE_GROWTH_CONTRIBUTIONS_SQL = compose(["mart"], f"""
+SELECT * FROM (
+WITH packs AS (SELECT DISTINCT year, product, pack_size, unit, price FROM mart),
+steps AS (SELECT year, lag(year) OVER (ORDER BY year) AS prev_year FROM (SELECT DISTINCT year FROM packs)),
+now AS (SELECT p.* FROM packs p JOIN steps s ON p.year = s.year WHERE s.prev_year IS NOT NULL),
+before AS (SELECT s.year, p.product, p.pack_size, p.unit, p.price
+           FROM packs p JOIN steps s ON p.year = s.prev_year),
+means AS (SELECT year, avg(CAST(price AS DOUBLE)) AS mean_before FROM before GROUP BY year),
+counts AS (SELECT year, count(*) AS n FROM now GROUP BY year)
+SELECT coalesce(a.year, b.year) AS year, coalesce(a.product, b.product) AS product,
+       coalesce(a.pack_size, b.pack_size) AS pack_size, coalesce(a.unit, b.unit) AS unit,
+       a.price, b.price AS prev_price,
+       CASE WHEN b.price IS NULL THEN 'entered' WHEN a.price IS NULL THEN 'left' ELSE 'stayed' END AS status,
+       100 * CASE WHEN b.price IS NULL THEN a.price - m.mean_before
+                  WHEN a.price IS NULL THEN m.mean_before - b.price
+                  ELSE a.price - b.price END / (c.n * NULLIF(m.mean_before, 0)) AS contribution_pp
+FROM now a FULL JOIN before b ON a.year = b.year AND {_same_pack('a', 'b')}
+JOIN means m ON m.year = coalesce(a.year, b.year)
+JOIN counts c ON c.year = coalesce(a.year, b.year))""")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from panelytics.functions.calendar import DAY_MICROS, week_start, year_utc
 from panelytics.functions.exact import MONEY, exact, exact_mean
 from panelytics.operators.quantiles import exact_median
+from panelytics.operators.revisions import latest_per_key
 from panelytics.plans import cleaning
 from panelytics.plans.marts import FULL_TIME_CALCULATION, PACK, WAGE_VALUE_TYPE, _with_product
-from panelytics.sources.schemas import PRICE_TIE_ORDER
+from panelytics.sources.schemas import PAYROLL_TIE_ORDER, PRICE_TIE_ORDER
 
 LATE_AFTER_DAYS = 28
 
@@ -141,3 +142,39 @@ def price_revision_impact(prices: DataFrame, categories: DataFrame) -> DataFrame
     return grouped.select("year", *PACK, "first_price", "current_price",
                           (F.col("current_price") - F.col("first_price")).cast(MONEY)
                           .alias("price_change"), "revised_ids")
+
+
+def delivery_reconciliation(prices: DataFrame, payroll: DataFrame, categories: DataFrame, industries: DataFrame,
+                            value_types: DataFrame, calculations: DataFrame) -> DataFrame:
+    """What became of every delivered row, per feed and month of delivery.
+
+    A row is a repeat (an exact copy beyond the first), superseded (not the current version
+    of its id), quarantined or clean.  Copies collapse first, combined within each task;
+    what is left feeds both the month totals and the choice of current versions, so the raw
+    feed is read and moved once.
+    """
+    def account(feed: DataFrame, name: str, delivered: str, ties: list[str], label) -> DataFrame:
+        def month(df: DataFrame, **counts) -> DataFrame:
+            zero = {"raw_rows": F.lit(0), "distinct_rows": F.lit(0), "quarantined_rows": F.lit(0),
+                    "clean_rows": F.lit(0)}
+            return df.select(F.trunc(F.to_date(delivered), "month").alias("delivery_month"),
+                             *[c.cast("long").alias(k) for k, c in (zero | counts).items()])
+
+        versions = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+        current = label(latest_per_key(versions, "id", [delivered] + ties))
+        valid = F.col("reason").isNull()
+        rows = month(versions, raw_rows=F.col("copies"), distinct_rows=F.lit(1)).unionByName(
+            month(current, quarantined_rows=(~valid), clean_rows=valid))
+        totals = rows.groupBy("delivery_month").agg(
+            *[F.sum(c).alias(c) for c in ("raw_rows", "distinct_rows", "quarantined_rows", "clean_rows")])
+        return totals.select(
+            F.lit(name).alias("feed"), "delivery_month", "raw_rows",
+            (F.col("raw_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+            (F.col("distinct_rows") - F.col("quarantined_rows") - F.col("clean_rows")).alias("superseded_rows"),
+            "quarantined_rows", "clean_rows")
+
+    return account(
+        prices.select(*cleaning.PRICE_COLUMNS), "prices", "recorded_at", PRICE_TIE_ORDER,
+        lambda current: cleaning.labelled_prices(current, categories)).unionByName(account(
+            payroll.select(*cleaning.PAYROLL_COLUMNS), "payroll", "published_at", PAYROLL_TIE_ORDER,
+            lambda current: cleaning.labelled_payroll(current, industries, value_types, calculations)))

@@ -98,3 +98,39 @@ yearly AS (
 SELECT year, product, pack_size, unit, first_price, current_price,
        CAST(current_price - first_price AS DECIMAL(18,2)) AS price_change, revised_ids
 FROM yearly"""
+
+
+def _reconciled(feed: str, delivered: str, labelled: str) -> str:
+    """Every raw row of a feed numbered among its copies and compared with its id's current version."""
+    return f"""
+SELECT '{feed}' AS feed, CAST(date_trunc('month', f.{delivered} AT TIME ZONE 'UTC') AS DATE) AS delivery_month,
+       count(*) AS raw_rows,
+       count(*) FILTER (WHERE f.copy > 1) AS repeated_rows,
+       count(*) FILTER (WHERE f.copy = 1 AND f.version > 1) AS superseded_rows,
+       count(*) FILTER (WHERE f.copy = 1 AND f.version = 1 AND c.reason IS NOT NULL) AS quarantined_rows,
+       count(*) FILTER (WHERE f.copy = 1 AND f.version = 1 AND c.reason IS NULL) AS clean_rows
+FROM numbered_{feed} f JOIN {labelled} c ON f.id = c.id
+GROUP BY ALL"""
+
+
+DELIVERY_RECONCILIATION_SQL = compose(["labelled_prices", "labelled_payroll"], f"""
+SELECT * FROM (
+WITH numbered_prices AS (
+    SELECT *, row_number() OVER (PARTITION BY id, value, category_code, date_from, date_to, region_code,
+                                 recorded_at, note) AS copy,
+           dense_rank() OVER (PARTITION BY id ORDER BY recorded_at DESC, value DESC NULLS LAST,
+               date_from DESC NULLS LAST, date_to DESC NULLS LAST, category_code DESC NULLS LAST,
+               region_code DESC NULLS LAST, note DESC NULLS LAST) AS version
+    FROM prices),
+numbered_payroll AS (
+    SELECT *, row_number() OVER (PARTITION BY id, value, value_type_code, unit_code, calculation_code,
+                                 industry_branch_code, payroll_year, payroll_quarter, region_code,
+                                 published_at) AS copy,
+           dense_rank() OVER (PARTITION BY id ORDER BY published_at DESC, value DESC NULLS LAST,
+               payroll_year DESC NULLS LAST, payroll_quarter DESC NULLS LAST, value_type_code DESC NULLS LAST,
+               unit_code DESC NULLS LAST, calculation_code DESC NULLS LAST,
+               industry_branch_code DESC NULLS LAST, region_code DESC NULLS LAST) AS version
+    FROM payroll)
+{_reconciled('prices', 'recorded_at', 'labelled_prices')}
+UNION ALL
+{_reconciled('payroll', 'published_at', 'labelled_payroll')})""")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from panelytics.plans import analytics, growth
@@ -132,9 +133,10 @@ def test_correlation_of_constant_growth_is_null(spark):
     alignment = spark.createDataFrame(
         [(0, 1.1, 1.05, 1.02), (0, 1.2, 1.05, 1.04), (0, 1.0, 1.05, 1.00), (0, 1.3, 1.05, 1.06)],
         "response_lag int, gdp_ratio double, price_ratio double, wage_ratio double")
-    got = {r["measure"]: r for r in analytics.gdp_wage_correlation(alignment).collect()}
-    assert got["price"]["n_years"] == 4 and got["price"]["correlation"] is None
-    assert got["wage"]["correlation"] == pytest.approx(1.0)
+    got = {(r["measure"], r["response_lag"]): r for r in analytics.gdp_wage_correlation(alignment).collect()}
+    assert got["price", 0]["n_years"] == 4 and got["price", 0]["correlation"] is None
+    assert got["wage", 0]["correlation"] == pytest.approx(1.0)
+    assert got["price", 1]["n_years"] == got["wage", 1]["n_years"] == 0
 
 
 def test_wage_dispersion_by_year(spark):
@@ -202,3 +204,51 @@ def test_industry_real_wage(spark):
                 (2008, "B"): (121.0, 110.0, 110.0)}
     for key, want in expected.items():
         assert got[key][1:] == pytest.approx(want)
+
+
+MART = "year int, industry string, wage decimal(18,2), product string, price decimal(18,2), pack_size double, unit string"
+
+
+def test_contributions_add_up_to_the_growth_of_the_mean_price(spark):
+    packs = [(2006, "Bread", "10.00", 1.0, "kg"), (2006, "Milk", "20.00", 1.0, None), (2006, "Tea", "6.00", 1.0, "g"),
+             (2009, "Bread", "13.00", 1.0, "kg"), (2009, "Milk", "20.00", 1.0, None), (2009, "Eggs", "3.00", None, "ks"),
+             (2009, "Cheese", "14.00", 1.0, "kg")]
+    mart = spark.createDataFrame([(y, industry, D("100.00"), name, D(price), size, unit)
+                                  for y, name, price, size, unit in packs for industry in "AB"], MART)
+    got = {r["product"]: r for r in growth.price_growth_contributions(mart).collect()}
+    assert {name: (r["year"], r["status"]) for name, r in got.items()} == {
+        "Bread": (2009, "stayed"), "Milk": (2009, "stayed"), "Tea": (2009, "left"), "Eggs": (2009, "entered"),
+        "Cheese": (2009, "entered")}
+    # The mean of 2006 is 12 and four packs are priced in 2009, so one crown is 100 / 48 of a percentage point.
+    assert got["Milk"]["contribution_pp"] == 0
+    assert got["Bread"]["contribution_pp"] == pytest.approx(3 * 100 / 48)
+    assert got["Tea"]["contribution_pp"] == pytest.approx(6 * 100 / 48)
+    assert got["Eggs"]["contribution_pp"] == pytest.approx(-9 * 100 / 48)
+    assert sum(r["contribution_pp"] for r in got.values()) == pytest.approx((12.5 / 12 - 1) * 100)
+
+
+def test_contributions_to_a_mean_of_zero_are_null(spark):
+    mart = spark.createDataFrame([(2006, "A", D("1.00"), "Bread", D("0.00"), 1.0, "kg"),
+                                  (2007, "A", D("1.00"), "Bread", D("5.00"), 1.0, "kg")], MART)
+    assert [r["contribution_pp"] for r in growth.price_growth_contributions(mart).collect()] == [None]
+
+
+def test_backtest_equals_a_separate_fit_for_every_year(spark):
+    years, prices = [2004, 2005, 2007, 2008, 2012, 2013], [10.0, 12.5, 11.0, 15.25, 14.0, 30.0]
+    rows = [(y, "Milk", 1.0, None, D(str(v))) for y, v in zip(years, prices)]
+    short = [(y, "Tea", 1.0, "g", D("5.00")) for y in (2004, 2005, 2006)]
+    got = analytics.forecast_backtest(spark.createDataFrame(rows + short, PRICES),
+                                      spark.createDataFrame([(y, "Mining", D("10.00") * (y - 2000))
+                                                             for y in range(2004, 2010)], WAGES))
+    result = {(r["measure"], r["series"]): r for r in got.collect()}
+    assert set(result) == {("price", "Milk"), ("wage", "Mining")}
+    trend, naive = [], []
+    for k in range(3, len(years)):
+        line = np.polyfit(np.array(years[:k]) - 2000, prices[:k], 1)
+        trend.append(abs(np.polyval(line, years[k] - 2000) - prices[k]))
+        naive.append(abs(prices[k - 1] - prices[k]))
+    milk = result["price", "Milk"]
+    assert (milk["n_tests"], milk["unit"]) == (3, None)
+    assert milk["trend_error"] == pytest.approx(np.mean(trend), abs=1e-6)
+    assert milk["naive_error"] == pytest.approx(np.mean(naive), abs=1e-6)
+    assert tuple(result["wage", "Mining"])[4:] == (3, 0.0, 10.0)

@@ -11,7 +11,7 @@ import pytest
 
 from panelytics import jobs
 from panelytics.plans import (analytics_sql, cleaning_sql, earlier_sql, growth_sql, marts_sql,
-                              quality_sql, questions_sql)
+                              quality_sql, questions_sql, vintages_sql)
 from panelytics.streaming import feeds_sql
 from panelytics.testing import compare, duckdb_rows
 
@@ -97,6 +97,11 @@ CASES = {
     "regional_real_wage": (jobs.regional_real_wage, growth_sql.REGIONAL_REAL_WAGE_SQL),
     "industry_real_wage": (jobs.industry_real_wage, growth_sql.INDUSTRY_REAL_WAGE_SQL),
     "price_revision_impact": (jobs.price_revision_impact, quality_sql.PRICE_REVISION_IMPACT_SQL),
+    "price_growth_contributions": (jobs.price_growth_contributions,
+                                   growth_sql.PRICE_GROWTH_CONTRIBUTIONS_SQL),
+    "growth_vintages": (jobs.growth_vintages, vintages_sql.GROWTH_VINTAGES_SQL),
+    "forecast_backtest": (jobs.forecast_backtest, analytics_sql.FORECAST_BACKTEST_SQL),
+    "delivery_reconciliation": (jobs.delivery_reconciliation, quality_sql.DELIVERY_RECONCILIATION_SQL),
     "price_volatility": (jobs.price_volatility, quality_sql.PRICE_VOLATILITY_SQL),
     "price_outliers": (jobs.price_outliers, quality_sql.PRICE_OUTLIERS_SQL),
     "price_series_gaps": (jobs.price_series_gaps, quality_sql.PRICE_SERIES_GAPS_SQL),
