@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.llm import (decontamination, encoding, language, language_model, near_duplicates, nearest, packing,
-                            quality, token_counts, token_files, toxicity)
+from panelytics.llm import (decontamination, encoding, language, language_model, licenses, near_duplicates, nearest,
+                            packing, quality, token_counts, token_files, toxicity)
 from panelytics.session import shared_dir
 from panelytics.sources.tables import small_side, table_path
 
@@ -114,3 +114,11 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.pack_documents(read(spark, root, "documents"), byte_bpe(), capacity=SEQUENCE_TOKENS)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names, by phrase and by notices of similar wording."""
+    found = licenses.scan_licenses(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+                        F.concat_ws(",", "phrase_labels").alias("base_labels"),
+                        F.concat_ws(",", "labels").alias("labels"), "score")
