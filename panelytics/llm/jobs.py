@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.llm import (decontamination, encoding, language, language_model, licenses, near_duplicates, nearest,
-                            packing, quality, token_counts, token_files, toxicity)
+from panelytics.llm import (collocations, decontamination, encoding, language, language_model, licenses,
+                            near_duplicates, nearest, packing, quality, token_counts, token_files, toxicity)
 from panelytics.session import shared_dir
 from panelytics.sources.tables import small_side, table_path
 
@@ -122,3 +122,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
                         F.concat_ws(",", "phrase_labels").alias("base_labels"),
                         F.concat_ws(",", "labels").alias("labels"), "score")
+
+
+def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations.mine_collocations(read(spark, root, "documents"))
