@@ -37,8 +37,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SYMBOLS, IN_WORD = byte_classes(True, lambda b: b not in BREAKS + b" \t")
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 
-SLICE_BYTES = 4 << 20
-KEYS_PER_LIST = 6_000_000
+SLICE_BYTES = 2 << 20
+KEYS_PER_LIST = 3_000_000
 SLOT_BITS = 27                      # the table of frequent keys has 2**27 bits, 16 MB
 BYTES_PER_CHUNK = 16 << 20          # of text; about as many keys meet in a task
 MOST_CHUNKS = 1 << 20
@@ -71,7 +71,7 @@ class Runs:
         salt = np.array([_language_key(x) for x in self.langs], np.uint64)[self.lang]
         runs = [windows(words, n) for n in range(1, max_words + 1)]
         self.first = np.concatenate([first for _, first in runs])
-        self.length = np.repeat(np.arange(1, max_words + 1), [len(first) for _, first in runs])
+        self.length = np.repeat(np.arange(1, max_words + 1, dtype=np.int8), [len(first) for _, first in runs])
         self.keys = mix(np.concatenate([keys for keys, _ in runs]) ^ salt[self.first])
 
     def count_rows(self, chosen: np.ndarray) -> pa.RecordBatch:
@@ -147,13 +147,13 @@ def _mark_frequent(batches: Iterator[pa.RecordBatch], least: int, chunks: int) -
                                            pa.array([np.packbits(bits).tobytes()], pa.binary())], ["chunk", "bits"])
 
     for batch in batches:
-        for chunk, keys, sure in zip(*(c.to_pylist() for c in batch.columns)):
+        for row, chunk in enumerate(batch.column(0).to_pylist()):
             if chunk != current:
                 if held:
                     yield marked()
                 current, held, frequent = chunk, [], []
-            held.append(unpack_keys(keys))
-            frequent.append(unpack_keys(sure))
+            held.append(unpack_keys(batch.column(1)[row].as_py()))
+            frequent.append(unpack_keys(batch.column(2)[row].as_py()))
     if held:
         yield marked()
 

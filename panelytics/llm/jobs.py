@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.llm import (collocations, decontamination, encoding, language, language_model, licenses,
+from panelytics.llm import (alignment, collocations, decontamination, encoding, language, language_model, licenses,
                             near_duplicates, nearest, packing, quality, token_counts, token_files, toxicity)
 from panelytics.session import shared_dir
 from panelytics.sources.tables import small_side, table_path
@@ -26,6 +26,12 @@ def byte_bpe() -> str:
     return encoding.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def piece_bpe() -> bytes:
+    """The SentencePiece model of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -127,3 +133,8 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def corpus_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in every language."""
     return collocations.mine_collocations(read(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens by the byte-level tokenizer matched with those by the SentencePiece model."""
+    return alignment.align_tokens(read(spark, root, "documents"), byte_bpe(), piece_bpe())
