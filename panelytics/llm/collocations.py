@@ -37,8 +37,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SYMBOLS, IN_WORD = byte_classes(True, lambda b: b not in BREAKS + b" \t")
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 
-SLICE_BYTES = 2 << 20
-KEYS_PER_LIST = 3_000_000
+SLICE_BYTES = 1 << 20
+KEYS_PER_LIST = 2_000_000
 SLOT_BITS = 27                      # the table of frequent keys has 2**27 bits, 16 MB
 BYTES_PER_CHUNK = 16 << 20          # of text; about as many keys meet in a task
 MOST_CHUNKS = 1 << 20
