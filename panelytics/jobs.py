@@ -628,12 +628,12 @@ def refresh_wage_price_mart(spark: SparkSession, root: str, runs: int = 4) -> Da
     p = Panel(spark, root)
     s = p.src
     marks = "".join(feed_source(spark, p.root, name)[2] for name in ("prices", "payroll"))
-    table_root = f"{p.table_root('refreshed_mart')}-{hashlib.sha1(marks.encode()).hexdigest()[:12]}"
+    table_root = f"{p.table_root('mart_by_year')}-{hashlib.sha1(marks.encode()).hexdigest()[:12]}"
     for prices_upto, payroll_upto in refresh.delivery_cuts(s.prices, s.payroll, runs):
         refresh.refresh_mart(spark, s.prices, s.payroll, s.categories, s.industries,
                              s.value_types, s.calculations, table_root,
                              prices_upto=prices_upto, payroll_upto=payroll_upto)
-    return read_stored(spark, table_root)
+    return refresh.read_mart(spark, table_root)
 
 
 # ---------------------------------------------------------------------------

@@ -5,14 +5,10 @@ Each run reads the rows delivered since the marks of the last committed run
 finds the years they touch - including the years of earlier versions of the
 same ids, so a revision that moves an observation to another year refreshes
 both - and rebuilds the mart only for those years from everything delivered
-so far.  The new mart (untouched years carried over) and the new marks are
-published together as one committed version, so a run that stops midway
-leaves the previous mart and marks in place and the next run simply redoes
-the work: nothing is counted twice.
-
-The expensive part - merging versions and aggregating raw rows - touches
-only the affected years; the mart itself is bounded by years x industries x
-product packs and is rewritten whole.
+so far.  Only these years are written; a year that revisions have emptied
+disappears.  They and the new marks are published together, so a run that stops
+midway leaves the previous mart and marks in place and the next run simply redoes
+the work: nothing is counted twice.  A run without new rows writes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelytics.functions.calendar import year_utc
 from panelytics.plans import cleaning, marts
-from panelytics.sources.tables import latest_commit, read_stored, write_table
+from panelytics.sources.tables import latest_commit, read_partitions, write_partitions
 
 
 def _mark(value: str | None) -> int | None:
@@ -94,9 +90,7 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
                .distinct())
     years = sorted(r["year"] for r in touched.collect())  # bounded by the calendar
 
-    if commit is not None and not years:
-        write_table(read_stored(spark, table_root), table_root,
-                    marks=_marks(p_hi, w_hi))
+    if commit is not None and not years and (p_hi, w_hi) == (p_after, w_after):
         return {"years": [], "prices": p_hi, "payroll": w_hi}
 
     year_df = spark.createDataFrame([(y,) for y in years], "year int")
@@ -112,13 +106,15 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
                      "payroll_year", "left_semi"))
     fresh = marts.wage_price_mart(marts.annual_wages(clean_w, industries),
                                   marts.annual_prices(clean_p, categories))
-    if commit is not None:
-        kept = read_stored(spark, table_root).join(F.broadcast(year_df), "year", "left_anti")
-        fresh = kept.unionByName(fresh)
-    write_table(fresh, table_root, marks=_marks(p_hi, w_hi))
+    write_partitions(fresh, table_root, "year", years, marks=_marks(p_hi, w_hi))
     return {"years": years, "prices": p_hi, "payroll": w_hi}
 
 
+def read_mart(spark: SparkSession, table_root: str) -> DataFrame:
+    """The mart as the latest committed run left it."""
+    return read_partitions(spark, table_root, "year")
+
+
 def delivery_cuts(prices: DataFrame, payroll: DataFrame, runs: int) -> list[tuple]:
     """``runs`` increasing (prices_upto, payroll_upto) pairs splitting both feeds by delivery time.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,8 @@ class Sources:
 # ---------------------------------------------------------------------------
 # Stored tables: version folders plus commit records.
 
+_PARTITIONS = "partitions"  # the mark that says which run wrote each partition
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("folder", T.StringType()),
@@ -181,12 +184,53 @@ def write_table(df: DataFrame, table_root: str, *, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+    _publish(spark, table_root, version, folder, marks, df.schema)
+    return folder
+
+
+def _publish(spark: SparkSession, table_root: str, version: int, folder: str, marks: dict[str, str] | None,
+             schema: T.StructType) -> None:
     record = spark.createDataFrame(
-        [(version, folder, time.time(), {k: str(v) for k, v in (marks or {}).items()},
-          df.schema.json())], _COMMIT_SCHEMA)
+        [(version, folder, time.time(), {k: str(v) for k, v in (marks or {}).items()}, schema.json())],
+        _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(
         f"{table_root}/_commits/{version:08d}-{uuid.uuid4().hex[:12]}")
-    return folder
+
+
+def write_partitions(df: DataFrame, table_root: str, column: str, values: Iterable[int],
+                     marks: dict[str, str] | None = None) -> None:
+    """Replace the given partitions of the table at ``table_root`` and publish the change.
+
+    ``df`` holds all rows of these partitions and no others; a partition without rows
+    disappears.  The rest of the table is neither read nor written: each partition is a
+    folder per run, and the commit record says which run's folder counts.  ``marks`` are
+    kept with the commit.  Without ``values`` no data is written.
+    """
+    spark = df.sparkSession
+    previous = latest_commit(spark, table_root)
+    version = (previous["version"] + 1) if previous else 1
+    current = json.loads(previous["marks"][_PARTITIONS]) if previous else {}
+    values = [str(v) for v in values]
+    base = f"{table_root}/{column}"
+    if values:
+        run = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        (df.hint("rebalance", F.col(column)).withColumn("_run", F.lit(run)).write.mode("append")
+         .partitionBy(column, "_run").parquet(base))
+        written = {v for v in values if path_exists(spark, f"{base}/{column}={v}/_run={run}")}
+        current = {v: r for v, r in current.items() if v not in values} | {v: run for v in written}
+    _publish(spark, table_root, version, base, (marks or {}) | {_PARTITIONS: json.dumps(current)}, df.schema)
+
+
+def read_partitions(spark: SparkSession, table_root: str, column: str) -> DataFrame:
+    """The table that :func:`write_partitions` keeps, as of its newest commit."""
+    commit = latest_commit(spark, table_root)
+    if commit is None:
+        raise FileNotFoundError(f"no committed version of {table_root}")
+    schema, base = T.StructType.fromJson(json.loads(commit["columns"])), commit["folder"]
+    paths = [f"{base}/{column}={v}/_run={run}" for v, run in json.loads(commit["marks"][_PARTITIONS]).items()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.fieldNames())
 
 
 def read_stored(spark: SparkSession, table_root: str) -> DataFrame:

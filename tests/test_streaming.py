@@ -19,6 +19,7 @@ from panelytics.plans import cleaning, marts, refresh
 from panelytics.sources.tables import read_stored, read_table, write_table
 from panelytics.streaming import feeds
 from panelytics.testing import compare
+from tests.fixtures import frames, golden_tables, price_row, ts
 
 PARTS = 4
 
@@ -116,8 +117,9 @@ def test_refresh_in_runs_with_an_interrupted_run_equals_full_build(spark, small_
                                  t["value_types"], t["calculations"], table_root,
                                  prices_upto=cuts[0][0], payroll_upto=cuts[0][1])
     assert first["years"]
-    # an interrupted run leaves a data folder without a commit behind
-    t["prices"].limit(3).write.parquet(f"{table_root}/v99999999-interrupted")
+    # an interrupted run leaves data without a commit behind
+    left_over = refresh.read_mart(spark, table_root).withColumn("_run", F.lit("interrupted"))
+    left_over.write.mode("append").partitionBy("year", "_run").parquet(f"{table_root}/year")
     for p_upto, w_upto in cuts[1:]:
         refresh.refresh_mart(spark, t["prices"], t["payroll"], t["categories"], t["industries"],
                              t["value_types"], t["calculations"], table_root,
@@ -125,7 +127,11 @@ def test_refresh_in_runs_with_an_interrupted_run_equals_full_build(spark, small_
     again = refresh.refresh_mart(spark, t["prices"], t["payroll"], t["categories"], t["industries"],
                                  t["value_types"], t["calculations"], table_root)
     assert again["years"] == []
-    stored = read_stored(spark, table_root)
+    files = set(glob.glob(f"{table_root}/**", recursive=True))
+    refresh.refresh_mart(spark, t["prices"], t["payroll"], t["categories"], t["industries"],
+                         t["value_types"], t["calculations"], table_root)
+    assert set(glob.glob(f"{table_root}/**", recursive=True)) == files, "a run without new rows writes nothing"
+    stored = refresh.read_mart(spark, table_root)
     clean_p = cleaning.clean_prices(cleaning.current_prices(t["prices"]), t["categories"])
     clean_w = cleaning.clean_payroll(cleaning.current_payroll(t["payroll"]), t["industries"],
                                      t["value_types"], t["calculations"])
@@ -134,6 +140,27 @@ def test_refresh_in_runs_with_an_interrupted_run_equals_full_build(spark, small_
     assert as_rows(stored) == as_rows(full)
 
 
+def test_refresh_writes_only_touched_years_and_drops_emptied_ones(spark, scratch):
+    tables = golden_tables()
+    root = f"{scratch}/mart"
+
+    def run(price_rows):
+        t = frames(spark, tables | {"prices": price_rows})
+        done = refresh.refresh_mart(spark, *(t[n] for n in ("prices", "payroll", "categories", "industries",
+                                                           "value_types", "calculations")), root)
+        return done["years"], {r["year"] for r in refresh.read_mart(spark, root).select("year").distinct().collect()}
+
+    def written():
+        return {year: len(glob.glob(f"{root}/year/year={year}/*")) for year in (2006, 2007, 2008)}
+
+    prices = [price_row(k, 10.0 + k, 1, ts(year, 6, 1)) for k, year in enumerate((2006, 2007, 2008))]
+    assert run(prices) == ([2006, 2007, 2008], {2006, 2007, 2008})
+    # The only price of 2007 turns out to belong to 2008.
+    prices.append(price_row(1, 11.0, 1, ts(2008, 6, 1), recorded=ts(2010)))
+    assert run(prices) == ([2007, 2008], {2006, 2008})
+    assert written() == {2006: 1, 2007: 1, 2008: 2}
+
+
 def test_stored_table_versions_replace_without_deleting(spark, scratch):
     root = f"{scratch}/table"
     write_table(spark.range(3), root)
