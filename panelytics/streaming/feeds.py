@@ -10,8 +10,8 @@ processed and holds the keyed state.
 * :func:`late_price_alert_stream` - one alert per (id, delivery time) for rows
   delivered more than 28 days after their period ended.
 * :func:`annual_price_stream` - yearly mean prices kept current: each
-  micro-batch recomputes only the years its rows (and their earlier versions)
-  touch.
+  micro-batch adds its new versions to stored sums and takes away those they
+  replace.
 * :func:`weekly_price_stream` - weekly means of on-time rows; a week closes 30
   days after it ends and later rows go to a side output.
 """
@@ -19,17 +19,17 @@ processed and holds the keyed state.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelytics.functions.calendar import DAY_MICROS, days_between, older_than, week_start, year_utc
+from panelytics.functions.calendar import days_between, older_than, week_start, year_utc
+from panelytics.functions.exact import exact, round_money
 from panelytics.plans import cleaning, marts
 from panelytics.sources.schemas import PAYROLL, PAYROLL_TIE_ORDER, PRICE_TIE_ORDER, PRICES
-from panelytics.sources.tables import latest_commit, read_stored, write_table
-from panelytics.streaming.upsert import (current_from_changes, feed_stream, read_changes,
-                                         run_upsert, use_scalable_state)
+from panelytics.sources.tables import read_stored
+from panelytics.streaming.upsert import current_from_changes, feed_stream, run_upsert, use_scalable_state
+from panelytics.streaming.versions import keep_sums, signed_versions
 
 PRICE_ORDER = ["recorded_at"] + PRICE_TIE_ORDER
 PAYROLL_ORDER = ["published_at"] + PAYROLL_TIE_ORDER
@@ -91,32 +91,12 @@ def late_price_alert_stream(spark: SparkSession, feed_dir: str, work_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Incrementally maintained aggregates
+# Incrementally maintained aggregates: a batch adds its new versions and takes away the old
+# ones.  Rows are checked without the category list, which may change between runs; it is
+# joined when the result is read.
 
-
-def _refresh_keys(spark: SparkSession, changed: DataFrame, changes_dir: str,
-                  keys_of: Callable[[DataFrame], DataFrame], key_cols: Sequence[str],
-                  compute: Callable[[DataFrame, DataFrame], DataFrame], result_root: str) -> None:
-    """Recompute ``compute`` for the keys touched by ``changed`` and publish a new result version.
-
-    ``keys_of(rows)`` maps price rows to their ``id`` and the aggregate keys
-    they feed (year, or category and week).  Touched keys come from every version of the
-    changed ids, so a revision that moves a row to another year refreshes
-    both years.  Only rows whose current version falls in a touched key are
-    re-aggregated; untouched keys are carried over from the last version.
-    """
-    log = read_changes(spark, changes_dir, PRICES)
-    ids = changed.select("id").distinct()
-    touched = keys_of(log.join(ids, "id", "left_semi")).select(*key_cols).distinct()
-    in_touched = keys_of(log).join(touched, list(key_cols), "left_semi").select("id").distinct()
-    candidates = log.join(in_touched, "id", "left_semi")
-    current = cleaning.current_prices(candidates)
-    fresh = compute(current, touched)
-    previous = latest_commit(spark, result_root)
-    if previous is not None:
-        kept = read_stored(spark, result_root).join(touched, list(key_cols), "left_anti")
-        fresh = kept.unionByName(fresh)
-    write_table(fresh, result_root)
+def _valid(changes: DataFrame) -> DataFrame:
+    return changes.where((F.col("value") > 0) & (F.col("date_to") >= F.col("date_from")))
 
 
 def annual_price_stream(spark: SparkSession, feed_dir: str, categories: DataFrame, work_dir: str,
@@ -124,24 +104,26 @@ def annual_price_stream(spark: SparkSession, feed_dir: str, categories: DataFram
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Yearly mean price per product pack, kept current batch by batch; returns the latest result."""
     use_scalable_state(spark)
-    changes, checkpoint = _dirs(work_dir)
-    result_root = f"{work_dir}/result"
+    result_root = f"{work_dir}/sums"
 
-    def keys_of(rows: DataFrame) -> DataFrame:
-        return rows.select("id", year_utc("date_from").alias("year"))
+    def sums(changes: DataFrame) -> DataFrame:
+        return (_valid(changes).groupBy("category_code", year_utc("date_from").alias("year"))
+                .agg(F.sum(exact("value") * F.col("sign")).cast("decimal(30,6)").alias("total"),
+                     F.sum("sign").alias("n")))
 
-    def compute(current: DataFrame, touched: DataFrame) -> DataFrame:
-        clean = cleaning.clean_prices(current, categories)
-        clean = clean.join(F.broadcast(touched.withColumnRenamed("year", "price_year")),
-                           "price_year", "left_semi")
-        return marts.annual_prices(clean, categories)
+    stream = feed_stream(spark, feed_dir, PRICES, file_pattern, max_files_per_trigger)
+    keep_sums(signed_versions(stream), sums, ["category_code", "year"], result_root, f"{work_dir}/checkpoint")
+    packs = categories.select("code", F.col("name").alias("product"), F.col("price_value").alias("pack_size"),
+                              F.col("price_unit").alias("unit"))
+    return (read_stored(spark, result_root).join(packs, F.col("category_code") == F.col("code"))
+            .groupBy("year", *marts.PACK).agg(F.sum("total").cast("decimal(30,6)").alias("total"), F.sum("n").alias("n"))
+            .where(F.col("n") > 0)
+            .select("year", *marts.PACK, round_money(F.col("total") / F.col("n")).alias("price")))
 
-    def on_batch(changed: DataFrame, epoch: int) -> None:
-        _refresh_keys(spark, changed, changes, keys_of, ["year"], compute, result_root)
 
-    stream = feed_stream(spark, feed_dir, PRICES, file_pattern, max_files_per_trigger)
-    run_upsert(stream, ["id"], PRICE_ORDER, changes, checkpoint, on_batch=on_batch)
-    return read_stored(spark, result_root)
+def _is_on_time(close_after_days: int) -> Column:
+    """Whether a row was delivered before its week closed, some days after the week's end."""
+    return ~older_than("recorded_at", week_start("date_from"), 7 + close_after_days)
 
 
 def weekly_price_stream(spark: SparkSession, feed_dir: str, categories: DataFrame, work_dir: str,
@@ -156,38 +138,33 @@ def weekly_price_stream(spark: SparkSession, feed_dir: str, categories: DataFram
     (they still count in ``late_obs``).
     """
     use_scalable_state(spark)
-    changes, checkpoint = _dirs(work_dir)
-    result_root = f"{work_dir}/result"
-    late_dir = f"{work_dir}/late"
-    close_micros = (7 + close_after_days) * DAY_MICROS
-    on_time = ((F.unix_micros("recorded_at") - F.unix_micros(week_start("date_from")))
-               <= F.lit(close_micros))
-
-    def keys_of(rows: DataFrame) -> DataFrame:
-        return rows.select("id", "category_code", week_start("date_from").alias("week_start"))
-
-    def compute(current: DataFrame, touched: DataFrame) -> DataFrame:
-        clean = (cleaning.clean_prices(current, categories)
-                 .withColumn("week_start", week_start("date_from"))
-                 .join(touched, ["category_code", "week_start"], "left_semi"))
-        return weekly_on_time(clean, close_after_days)
-
-    def on_batch(changed: DataFrame, epoch: int) -> None:
-        late = changed.where(~on_time)
+    result_root, late_dir = f"{work_dir}/sums", f"{work_dir}/late"
+    timely = _is_on_time(close_after_days)
+
+    def sums(changes: DataFrame) -> DataFrame:
+        return (_valid(changes).groupBy("category_code", week_start("date_from").alias("week_start"))
+                .agg(F.coalesce(F.sum(F.when(timely, exact("value") * F.col("sign"))), F.lit(0))
+                     .cast("decimal(30,6)").alias("total"),
+                     F.sum(F.when(timely, F.col("sign")).otherwise(0)).alias("n_obs"),
+                     F.sum(F.when(timely, 0).otherwise(F.col("sign"))).alias("late_obs")))
+
+    def divert(changes: DataFrame, epoch: int) -> None:
+        late = changes.where((F.col("sign") > 0) & ~timely).drop("sign")
         late.write.parquet(f"{late_dir}/{epoch:012d}-{uuid.uuid4().hex[:12]}")
-        _refresh_keys(spark, changed, changes, keys_of, ["category_code", "week_start"], compute,
-                      result_root)
 
     stream = feed_stream(spark, feed_dir, PRICES, file_pattern, max_files_per_trigger)
-    run_upsert(stream, ["id"], PRICE_ORDER, changes, checkpoint, on_batch=on_batch)
-    return read_stored(spark, result_root)
+    keep_sums(signed_versions(stream), sums, ["category_code", "week_start"], result_root, f"{work_dir}/checkpoint",
+              on_batch=divert)
+    known = categories.select(F.col("code").alias("category_code")).distinct()
+    return (read_stored(spark, result_root).where(F.col("n_obs") > 0).join(known, "category_code", "left_semi")
+            .select("category_code", "week_start", (F.col("total").cast("double") / F.col("n_obs")).alias("mean_value"),
+                    "n_obs", "late_obs"))
 
 
 def weekly_on_time(clean: DataFrame, close_after_days: int = WEEK_CLOSE_DAYS) -> DataFrame:
     """Per (category, week): mean and count of on-time rows, count of late rows; weeks with on-time rows only."""
-    close_micros = (7 + close_after_days) * DAY_MICROS
     rows = clean.withColumn("week_start", week_start("date_from"))
-    timely = (F.unix_micros("recorded_at") - F.unix_micros("week_start")) <= F.lit(close_micros)
+    timely = _is_on_time(close_after_days)
     return (rows.groupBy("category_code", "week_start")
             .agg(F.avg(F.when(timely, F.col("value"))).alias("mean_value"),
                  F.count(F.when(timely, True)).alias("n_obs"),
