@@ -28,7 +28,7 @@ from panelytics.functions.exact import exact, round_money
 from panelytics.plans import cleaning, marts
 from panelytics.sources.schemas import PAYROLL, PAYROLL_TIE_ORDER, PRICE_TIE_ORDER, PRICES
 from panelytics.sources.tables import read_stored
-from panelytics.streaming.upsert import current_from_changes, feed_stream, run_upsert, use_scalable_state
+from panelytics.streaming.upsert import feed_stream, run_upsert, use_scalable_state
 from panelytics.streaming.versions import keep_sums, signed_versions
 
 PRICE_ORDER = ["recorded_at"] + PRICE_TIE_ORDER
@@ -38,19 +38,13 @@ LATE_ALERT_DAYS = 28
 WEEK_CLOSE_DAYS = 30
 
 
-def _dirs(work_dir: str) -> tuple[str, str]:
-    return f"{work_dir}/changes", f"{work_dir}/checkpoint"
-
-
 def ingest_price_stream(spark: SparkSession, feed_dir: str, categories: DataFrame, work_dir: str,
                         file_pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Drain the price feed into the upsert state; return (clean, quarantined) current rows."""
     use_scalable_state(spark)
-    changes, checkpoint = _dirs(work_dir)
     stream = feed_stream(spark, feed_dir, PRICES, file_pattern, max_files_per_trigger)
-    run_upsert(stream, ["id"], PRICE_ORDER, changes, checkpoint)
-    current = current_from_changes(spark, changes, PRICES, "id", PRICE_ORDER)
+    current = run_upsert(stream, ["id"], PRICE_ORDER, f"{work_dir}/checkpoint")
     return (cleaning.clean_prices(current, categories),
             cleaning.quarantined_prices(current, categories))
 
@@ -60,10 +54,8 @@ def ingest_payroll_stream(spark: SparkSession, feed_dir: str, industries: DataFr
                           file_pattern: str | None = None,
                           max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     use_scalable_state(spark)
-    changes, checkpoint = _dirs(work_dir)
     stream = feed_stream(spark, feed_dir, PAYROLL, file_pattern, max_files_per_trigger)
-    run_upsert(stream, ["id"], PAYROLL_ORDER, changes, checkpoint)
-    current = current_from_changes(spark, changes, PAYROLL, "id", PAYROLL_ORDER)
+    current = run_upsert(stream, ["id"], PAYROLL_ORDER, f"{work_dir}/checkpoint")
     return (cleaning.clean_payroll(current, industries, value_types, calculations),
             cleaning.quarantined_payroll(current, industries, value_types, calculations))
 
@@ -81,11 +73,9 @@ def late_price_alert_stream(spark: SparkSession, feed_dir: str, work_dir: str,
     replayed micro-batch - alerts once.
     """
     use_scalable_state(spark)
-    changes, checkpoint = _dirs(work_dir)
     stream = feed_stream(spark, feed_dir, PRICES, file_pattern, max_files_per_trigger)
     late = stream.where(F.col("date_to").isNotNull() & older_than("recorded_at", "date_to", days))
-    run_upsert(late, ["id", "recorded_at"], PRICE_TIE_ORDER, changes, checkpoint)
-    current = current_from_changes(spark, changes, PRICES, ["id", "recorded_at"], PRICE_TIE_ORDER)
+    current = run_upsert(late, ["id", "recorded_at"], PRICE_TIE_ORDER, f"{work_dir}/checkpoint")
     return current.select("id", "recorded_at", "category_code", "date_to",
                           days_between("recorded_at", "date_to").alias("delay_days"))
 

@@ -4,25 +4,20 @@ A feed folder receives delivery files over time.  :func:`feed_stream` reads
 it as a Structured Streaming source with the declared schema.
 :func:`run_upsert` keeps the current version of every key in Spark's state
 store (a streaming ``max`` over a struct ordered by delivery time and the
-tie-break columns, the same rule as the batch merge) and, for every
-micro-batch, appends the keys whose version changed to a change log.
-
-Exactly-once without deleting anything: progress and state live in the
-checkpoint folder; a micro-batch that is replayed after a failure appends the
-same rows again, and because readers take the largest version per key
-(:func:`current_from_changes`) a duplicate can never change a result.
+tie-break columns, the same rule as the batch merge).  The current rows are
+read from that state, so nothing else is stored.  Progress and state live in the
+checkpoint folder; a micro-batch that is replayed after a failure starts from the
+state before it.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelytics.operators.revisions import latest_per_key
 from panelytics.sources.tables import path_exists
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -49,45 +44,26 @@ def use_scalable_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def run_upsert(stream: DataFrame, keys: Sequence[str], order: Sequence[str], changes_dir: str,
-               checkpoint_dir: str,
-               on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Run the upsert stream until the feed is drained (``availableNow``), then return.
+def run_upsert(stream: DataFrame, keys: Sequence[str], order: Sequence[str], checkpoint_dir: str) -> DataFrame:
+    """Run the upsert stream until the feed is drained (``availableNow``); return the current rows.
 
     ``order`` lists the columns that decide which version of a key is
-    current (largest wins, NULL lowest).  ``on_batch(changed, epoch)`` is
-    called after each batch's changes are durable, with the changed rows as
-    written.
+    current (largest wins, NULL lowest).
     """
-    spark = stream.sparkSession
-    columns = stream.columns
-    others = [c for c in columns if c not in keys and c not in order]
-    latest = stream.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in list(order) + others])).alias("_v"))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*[F.col(k) if k in keys else F.col(f"_v.{k}").alias(k) for k in columns])
-        folder = f"{changes_dir}/{epoch:012d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_epoch", F.lit(epoch).cast("long")).write.parquet(folder)
-        if on_batch is not None:
-            on_batch(spark.read.parquet(folder).drop("_epoch"), epoch)
-
-    query = (latest.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint_dir)
+    others = [c for c in stream.columns if c not in keys and c not in order]
+    latest = stream.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in [*order, *others]])).alias("version"))
+    query = (latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    return current_rows(stream.sparkSession, checkpoint_dir, stream.schema, keys)
 
 
-def read_changes(spark: SparkSession, changes_dir: str, schema: T.StructType) -> DataFrame:
-    """All change rows written so far (empty when the stream has not produced any)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("_epoch", T.LongType())])
-    if not path_exists(spark, changes_dir):
+def current_rows(spark: SparkSession, checkpoint_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key, read from the state of an upsert stream as of its last finished batch."""
+    if not path_exists(spark, f"{checkpoint_dir}/state"):  # nothing has been delivered yet
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(full).option("recursiveFileLookup", "true")
-            .parquet(changes_dir).drop("_epoch"))
-
-
-def current_from_changes(spark: SparkSession, changes_dir: str, schema: T.StructType,
-                         key: str, order: Sequence[str]) -> DataFrame:
-    """The current row per key according to the change log."""
-    return latest_per_key(read_changes(spark, changes_dir, schema), key, list(order))
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    (version,) = state.schema["value"].dataType.fieldNames()
+    fields = dict(zip(keys, state.schema["key"].dataType.fieldNames()))
+    return state.select(*[F.col(f"key.`{fields[c]}`").alias(c) if c in keys else F.col(f"value.`{version}`.`{c}`").alias(c)
+                          for c in schema.fieldNames()])

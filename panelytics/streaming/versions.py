@@ -36,12 +36,14 @@ _ARROW = pa.schema([("id", pa.int64()), ("recorded_at", pa.int64()), ("value", p
 
 def replace_versions(held: pd.DataFrame, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The current versions after some rows arrived, and the signed changes that led there."""
-    both = pd.concat([held.assign(held=True), arrived.assign(held=False)], ignore_index=True)
+    both = pd.concat([rows for rows in (held.assign(held=True), arrived.assign(held=False)) if len(rows)],
+                     ignore_index=True)
     # Of equal rows the held one comes last and stays, so a copy changes nothing.
     latest = (both.sort_values([*ORDER, "held"], na_position="first").drop_duplicates("id", keep="last"))
     new = latest[~latest["held"].astype(bool)].drop(columns="held")
     old = held[held["id"].isin(new["id"])]
-    return latest.drop(columns="held"), pd.concat([old.assign(sign=-1), new.assign(sign=1)], ignore_index=True)
+    changes = [rows for rows in (old.assign(sign=-1), new.assign(sign=1)) if len(rows)] or [new.assign(sign=1)]
+    return latest.drop(columns="held"), pd.concat(changes, ignore_index=True)
 
 
 class CurrentVersions(StatefulProcessor):
@@ -87,7 +89,8 @@ def keep_sums(changes: DataFrame, sums: Callable[[DataFrame], DataFrame], keys:
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         commit = latest_commit(batch.sparkSession, result_root)
-        if commit and int(commit["marks"]["epoch"]) >= epoch:
+        if commit and int(commit["marks"]["epoch"]) >= epoch:  # a replay, which must still renew the state
+            batch.write.format("noop").mode("append").save()
             return
         batch.persist()
         try:

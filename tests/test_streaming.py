@@ -2,8 +2,8 @@
 
 The sample price feed is cut into delivery files by delivery time.  The
 streams read them one file per micro-batch, are stopped after part of the
-deliveries and restarted when the rest arrive; a replayed micro-batch is
-simulated by writing one batch's changes twice.
+deliveries and restarted when the rest arrive; a micro-batch is replayed by
+taking back the mark that it is done.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ import glob
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelytics.plans import cleaning, marts, refresh
 from panelytics.sources.tables import read_stored, read_table, write_table
-from panelytics.streaming import feeds
+from panelytics.streaming import feeds, versions
 from panelytics.testing import compare
 from tests.fixtures import frames, golden_tables, price_row, ts
 
@@ -48,6 +49,14 @@ def deliver(spark, source, feed_dir, staging, parts, stamp="recorded_at"):
         shutil.move(produced, f"{feed_dir}/delivery-{k}.parquet")
 
 
+def replay_last_batch(checkpoint):
+    """Make the next run repeat the last micro-batch, as after a failure just before it was recorded as done."""
+    last = max(int(os.path.basename(f)) for f in glob.glob(f"{checkpoint}/commits/[0-9]*"))
+    for mark in (f"{checkpoint}/commits/{last}", f"{checkpoint}/commits/.{last}.crc"):
+        if os.path.exists(mark):
+            os.remove(mark)
+
+
 @pytest.fixture()
 def price_feed(spark, small_root, scratch):
     source = read_table(spark, small_root, "prices")
@@ -66,11 +75,10 @@ def test_price_ingest_stream_survives_restart_and_replay(spark, small_root, scra
     expected = cleaning.current_prices(source)
     assert as_rows(clean) == as_rows(cleaning.clean_prices(expected, categories))
     assert as_rows(quarantined) == as_rows(cleaning.quarantined_prices(expected, categories))
-    # a replayed micro-batch writes its changes a second time
-    first = sorted(glob.glob(f"{work}/changes/*"))[0]
-    shutil.copytree(first, first + "-replayed")
+    before = as_rows(clean)
+    replay_last_batch(f"{work}/checkpoint")
     clean_again, _ = feeds.ingest_price_stream(spark, feed, categories, work)
-    assert as_rows(clean_again) == as_rows(clean)
+    assert as_rows(clean_again) == before
 
 
 def test_annual_price_stream_equals_batch_means(spark, small_root, scratch, price_feed):
@@ -84,6 +92,21 @@ def test_annual_price_stream_equals_batch_means(spark, small_root, scratch, pric
     batch = marts.annual_prices(cleaning.clean_prices(cleaning.current_prices(source), categories),
                                 categories)
     assert as_rows(result) == as_rows(batch)
+    replay_last_batch(f"{work}/checkpoint")
+    assert as_rows(feeds.annual_price_stream(spark, feed, categories, work)) == as_rows(batch)
+
+
+def test_new_versions_replace_old_ones_and_copies_change_nothing():
+    def rows(*values):
+        return pd.DataFrame([(i, at, value, 1, 2, 7, region) for i, at, value, region in values],
+                            columns=["id", *versions.ORDER])
+
+    held, changes = versions.replace_versions(rows(), rows((1, 10, 5.0, None), (1, 10, None, "A"), (2, 10, 3.0, "B")))
+    assert sorted(zip(changes["id"], changes["value"], changes["sign"])) == [(1, 5.0, 1), (2, 3.0, 1)]
+    # A copy, an earlier delivery that comes late, and a revision.
+    held, changes = versions.replace_versions(held, rows((1, 10, 5.0, None), (1, 9, 8.0, None), (2, 11, 4.0, "B")))
+    assert sorted(zip(changes["id"], changes["value"], changes["sign"])) == [(2, 3.0, -1), (2, 4.0, 1)]
+    assert sorted(zip(held["id"], held["value"])) == [(1, 5.0), (2, 4.0)]
 
 
 def test_weekly_stream_and_late_alerts(spark, small_root, scratch, price_feed):
