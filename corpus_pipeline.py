@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     single = docs.join(repeated, "doc_id", "left_anti").join(others, "doc_id", "left_anti")
     once = (docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti")
             .dropDuplicates(["doc_id", "text"]))
-    return single.unionByName(once).select(docs.columns)
+    return single.unionByName(once).select(*["`" + c.replace("`", "``") + "`" for c in docs.columns])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -72,6 +72,8 @@ class PieceCutter:
             leads = np.zeros(len(raw) + 1, np.int64)
             np.cumsum((part.data & 0xC0) != 0x80, out=leads[1:])
             bounds = leads[part.bounds]
+        if not n:
+            return text, np.zeros(0, np.int64), bounds, points
         fresh = np.zeros(n + 4, bool)
         fresh[bounds[:-1][np.diff(bounds) > 0]] = True
         if not self.splits:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelytics.llm.scan import TextSlice, text_slices
 
 UNDETERMINED = "und"
-OTHER_LETTER = 255
+CODE_POINTS = 0x110000
 
 
 @dataclass
@@ -29,7 +29,6 @@ class Profiles:
     """Ranks of n-grams in each language's profile."""
 
     languages: list[str]
-    alphabet: dict[int, int]   # letters (code points) to symbols 1..254
     grams: np.ndarray          # sorted n-gram codes
     ranks: np.ndarray          # one row per n-gram, one column per language
     length: int
@@ -56,12 +55,12 @@ def _letter_runs(part: TextSlice, k: int) -> np.ndarray:
     return padded[np.append(True, (padded[1:] != 0) | (padded[:-1] != 0))]
 
 
-def gram_codes(symbols: np.ndarray) -> np.ndarray:
-    """Codes of all 1- to 3-grams of one word with its borders; ``symbols`` fit a byte, 0 parts words."""
-    s = symbols.astype(np.uint32)
-    two = (s[:-1] << 8) | s[1:]
-    three = (two[:-1] << 8) | s[2:]
-    return np.concatenate([s[s > 0], two | (1 << 24), three[s[1:-1] > 0] | (2 << 24)])
+def gram_codes(letters: np.ndarray) -> np.ndarray:
+    """Codes of all 1- to 3-grams of letter runs with the words' borders (0); each n-gram has its own code."""
+    s = letters.astype(np.int64)
+    two = s[:-1] * CODE_POINTS + s[1:]
+    three = two[:-1] * CODE_POINTS + s[2:]
+    return np.concatenate([s[s > 0] + CODE_POINTS ** 3 + CODE_POINTS ** 2, two + CODE_POINTS ** 3, three[s[1:-1] > 0]])
 
 
 def top_grams(codes: np.ndarray, length: int) -> np.ndarray:
@@ -75,33 +74,13 @@ def top_grams(codes: np.ndarray, length: int) -> np.ndarray:
     return codes[first[np.argsort(-counts, kind="stable")[:length]]]
 
 
-def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        total: Counter[int] = Counter()
-        for part in text_slices(batch.column(0)):
-            for k in range(part.count):
-                letters, n = np.unique(_letter_runs(part, k), return_counts=True)
-                total.update(dict(zip(letters.tolist(), n.tolist())))
-        del total[0]
-        yield pa.RecordBatch.from_pydict({"letter": pa.array(total.keys(), pa.int64()),
-                                          "n": pa.array(total.values(), pa.int64())})
-
-
-def _symbol_table(alphabet: dict[int, int]) -> np.ndarray:
-    """Symbol of every code point in letter runs; letters outside the alphabet count as one letter."""
-    table = np.full(0x110000, OTHER_LETTER, np.uint32)
-    table[[0, *alphabet]] = [0, *alphabet.values()]
-    return table
-
-
-def _gram_counts(batches: Iterator[pa.RecordBatch], alphabet: dict[int, int]) -> Iterator[pa.RecordBatch]:
-    table = _symbol_table(alphabet)
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch.column(0).to_pylist()
         totals: dict[str, Counter[int]] = {}
         for part in text_slices(batch.column(1)):
             for k in range(part.count):
-                codes, n = np.unique(gram_codes(table[_letter_runs(part, k)]), return_counts=True)
+                codes, n = np.unique(gram_codes(_letter_runs(part, k)), return_counts=True)
                 totals.setdefault(languages[part.first + k], Counter()).update(dict(zip(codes.tolist(), n.tolist())))
         rows = [(lang, g, n) for lang, grams in totals.items() for g, n in grams.items()]
         yield pa.RecordBatch.from_pydict({
@@ -118,21 +97,18 @@ def learn_profiles(labelled: DataFrame, length: int = 400, documents_per_languag
     labelled = labelled.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return Profiles([], {}, np.zeros(0, np.uint32), np.zeros((0, 0), np.int64), length)
+        return Profiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int64), length)
     sample = labelled.sampleBy("lang", {k: min(1.0, documents_per_language / n) for k, n in sizes.items()}, seed=1)
-    letters = (sample.select("text").mapInArrow(_letter_counts, "letter long, n long").groupBy("letter")
-               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter").limit(OTHER_LETTER - 1).collect())
-    alphabet = {r["letter"]: i + 1 for i, r in enumerate(letters)}
-    counted = (sample.mapInArrow(lambda b: _gram_counts(b, alphabet), "lang string, gram long, n long")
+    counted = (sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     top = (counted.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "gram")))
                                        .alias("grams"))
            .select("lang", F.slice("grams.gram", 1, length).alias("grams")).orderBy("lang").collect())
-    grams = np.unique(np.array([g for r in top for g in r["grams"]], np.uint32))
+    grams = np.unique(np.array([g for r in top for g in r["grams"]], np.int64))
     ranks = np.full((len(grams), len(top)), length)
     for k, r in enumerate(top):
-        ranks[np.searchsorted(grams, np.array(r["grams"], np.uint32)), k] = np.arange(len(r["grams"]))
-    return Profiles([r["lang"] for r in top], alphabet, grams, ranks, length)
+        ranks[np.searchsorted(grams, np.array(r["grams"], np.int64)), k] = np.arange(len(r["grams"]))
+    return Profiles([r["lang"] for r in top], grams, ranks, length)
 
 
 def out_of_place(codes: np.ndarray, profiles: Profiles) -> np.ndarray:
@@ -163,7 +139,6 @@ def identify(text: Column, profiles: Profiles) -> Column:
     """
     def predict(texts: pa.Array) -> pa.Array:
         languages, scores = [], []
-        table = _symbol_table(profiles.alphabet)
         for part in text_slices(texts):
             for k in range(part.count):
                 letters = _letter_runs(part, k)
@@ -171,7 +146,7 @@ def identify(text: Column, profiles: Profiles) -> Column:
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                apart = out_of_place(top_grams(gram_codes(table[letters]), profiles.length), profiles)
+                apart = out_of_place(top_grams(gram_codes(letters), profiles.length), profiles)
                 best = int(apart.argmin())
                 languages.append(profiles.languages[best])
                 scores.append(1.0 - float(apart[best]))

@@ -292,6 +292,21 @@ def test_languages(spark):
     assert asked.select(language.identify(asked["text"], nothing).alias("p")).first()["p"]["lang"] == "und"
 
 
+def test_languages_that_differ_only_in_rare_letters(spark):
+    rng = random.Random(6)
+    shared = [chr(0x4E00 + k) for k in range(400)]  # far more frequent than the letters that differ
+    own = {"one": [chr(0x6000 + k) for k in range(8)], "two": [chr(0x7000 + k) for k in range(8)]}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(shared, k=60)) + "".join(rng.choices(own[lang], k=3)) for _ in range(40))
+
+    table = spark.createDataFrame([(lang, text(lang)) for lang in own for _ in range(10)], "lang string, text string")
+    profiles = language.learn_profiles(table, length=3000)
+    asked = spark.createDataFrame([(lang, text(lang)) for lang in own for _ in range(5)], "lang string, text string")
+    found = asked.select("lang", language.identify(asked["text"], profiles)["lang"].alias("told")).collect()
+    assert all(r["told"] == r["lang"] for r in found)
+
+
 def test_toxic_clauses():
     score = toxicity.Grammar({s: 1.9 for s in toxicity.INSULT_STEMS}).score
     assert score("You are an idiot.") > 0.9 and score("Nice weather. 100 %") == 0
@@ -340,3 +355,12 @@ def test_quality_is_learned_from_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit", lambda lines, labels: dict(zip(labels.tolist(), np.diff(lines.bounds).tolist())))
     rows = [("\n".join(["a fine line."] * 300), 0), ("one\ntwo", 1)]
     assert quality.learn(spark.createDataFrame(rows, "text string, quality int")) == {0: 300, 1: 2}
+
+
+def test_texts_without_content_have_only_their_end_token(spark, scratch):
+    table = spark.createDataFrame([(1, None), (2, ""), (3, "")], "doc_id long, text string").coalesce(1)
+    tokenizer_json = encoding.read_tokenizer(tokenizer_path())
+    assert {r["n_tokens"] for r in token_counts.count_tokens(table, tokenizer_json).collect()} == {0}
+    assert [r["length"] for r in packing.pack_documents(table, tokenizer_json).collect()] == [1, 1, 1]
+    token_files.write_token_files(table, tokenizer_json, f"{scratch}/files")
+    assert [r["n_tokens"] for r in token_files.read_token_files(spark, f"{scratch}/files").collect()] == [1, 1, 1]
