@@ -584,7 +584,7 @@ def revision_report(spark: SparkSession, root: str) -> DataFrame:
 def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     read_table(spark, p.root, "prices")  # fail early on a schema mismatch
-    folder, pattern, work = p.feed("prices", "stream_prices")
+    folder, pattern, work = p.feed("prices", "price_versions")
     clean, quarantined = feeds.ingest_price_stream(spark, folder, p.src.categories, work, pattern)
     p.store(quarantined, "stream_price_quarantine")
     return p.store(clean, "stream_clean_prices", partition_by=["price_year"]).select(
@@ -595,7 +595,7 @@ def stream_payroll_ingest(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     s = p.src
     read_table(spark, p.root, "payroll")
-    folder, pattern, work = p.feed("payroll", "stream_payroll")
+    folder, pattern, work = p.feed("payroll", "payroll_versions")
     clean, quarantined = feeds.ingest_payroll_stream(
         spark, folder, s.industries, s.value_types, s.calculations, work, pattern)
     p.store(quarantined, "stream_payroll_quarantine")
@@ -606,20 +606,20 @@ def stream_payroll_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    folder, pattern, work = p.feed("prices", "stream_late_alerts")
+    folder, pattern, work = p.feed("prices", "late_price_versions")
     alerts = feeds.late_price_alert_stream(spark, folder, work, pattern)
     return p.store(alerts, "late_price_alerts")
 
 
 def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    folder, pattern, work = p.feed("prices", "stream_annual_prices")
+    folder, pattern, work = p.feed("prices", "annual_price_sums")
     return feeds.annual_price_stream(spark, folder, p.src.categories, work, pattern)
 
 
 def stream_weekly_prices(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
-    folder, pattern, work = p.feed("prices", "stream_weekly_prices")
+    folder, pattern, work = p.feed("prices", "weekly_price_sums")
     return feeds.weekly_price_stream(spark, folder, p.src.categories, work, pattern)
 
 
