@@ -1,10 +1,13 @@
 """Stupid-backoff language-model scores of documents, from the corpus's own counts.
 
-Documents are kept in blocks.  Every block lists its distinct n-grams with their
-counts; the lists are partitioned by n-gram hash, where the counts of all blocks
-add up to the n-gram count tables.  Each block then gets back the totals of its
-own n-grams and sums the scores of its documents.  Lists are packed arrays, and a
-frequent n-gram is one entry per block, so no key is ever hot.
+Documents are kept in blocks, which stay where they are stored.  Most n-grams occur
+in one block only, and their counts are known there.  So every block first lists
+short fingerprints of its distinct n-grams, partitioned by hash, and learns which of
+them other blocks list as well.  Only those n-grams then travel in full, again by
+hash, where the counts of all blocks add up to the n-gram count tables.  Each block
+gets back the totals of its own n-grams and sums the scores of its documents.  Lists
+are packed arrays, and a frequent n-gram is one entry per block, so no key is ever
+hot.  Two n-grams with one fingerprint cost a little traffic and change no count.
 
 The score of a word after its history is the count of both over the count of the
 history if both occur together at least ``least`` times; otherwise ``backoff``
@@ -17,15 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelytics.llm.scan import NOT_SPACE, Words, find_words, text_slices, windows
-from panelytics.llm.storage import stored
+from panelytics.llm.storage import stored_together
 
-BLOCK_BYTES = 3 << 20
-GRAMS_PER_BUCKET = 2_000_000
+BLOCK_BYTES = 4_000_000
+SHELF_BITS = 3                # a shelf holds up to 8 consecutive blocks of a task in one file
+GRAMS_PER_BUCKET = 4_000_000
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -62,7 +67,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks[order] = np.arange(len(order))
             doc_ids = batch.column(0)[part.first:part.first + part.count]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block], pa.int64()), "n_words": pa.array([len(numbers)], pa.int64()),
+                "shelf": pa.array([block >> SHELF_BITS], pa.int64()), "block": pa.array([block], pa.int64()),
+                "n_words": pa.array([len(numbers)], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
                 "bounds": pa.array([pack(words.bounds.astype("<i8"))], pa.binary()),
                 "distinct": pa.array([distinct[order].astype("<u8").tobytes()], pa.binary()),
@@ -74,31 +80,73 @@ def _words(bounds: bytes, distinct: bytes, numbers: bytes) -> Words:
     return Words(np.frombuffer(distinct, "<u8")[unpack(numbers, "<u4")], unpack(bounds, "<i8"))
 
 
-def _list_grams(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of each block and their counts, cut by ranges of their keys."""
+def _count_grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys of the distinct n-grams of a block, and how often each occurs there."""
+    return np.unique(np.concatenate([windows(words, n)[0] for n in range(1, order + 1)]), return_counts=True)
+
+
+def _ranges(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """(bucket, begin, end) of ascending keys for every bucket that has some."""
+    ends = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
+    return [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+
+
+def _list_prints(batches: Iterator[pa.RecordBatch], order: int, buckets: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of each block's distinct n-grams: the first bits of their keys."""
     for batch in batches:
         for row in range(batch.num_rows):
-            words = _words(*(batch.column(k)[row].as_py() for k in (1, 2, 3)))
-            keys, counts = np.unique(np.concatenate([windows(words, n)[0] for n in range(1, order + 1)]),
-                                     return_counts=True)
-            ends = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-            cuts = [0, *np.searchsorted(keys, ends).tolist(), len(keys)]
+            keys, _ = _count_grams(_words(*(batch.column(k)[row].as_py() for k in (1, 2, 3))), order)
+            ranges, prints = _ranges(keys, buckets), keys >> np.uint64(64 - bits)
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(range(buckets), pa.int32()),
-                "block": pa.array([batch.column(0)[row].as_py()] * buckets, pa.int64()),
-                "grams": pa.array([pack_keys(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "counts": pa.array([pack(counts[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                "bucket": pa.array([k for k, _, _ in ranges], pa.int32()),
+                "block": pa.array([batch.column(0)[row].as_py()] * len(ranges), pa.int64()),
+                "prints": pa.array([pack_keys(prints[a:b]) for _, a, b in ranges], pa.binary())})
+
+
+def _cut(values: np.ndarray, parts: list[np.ndarray]) -> list[bytes]:
+    """Values of all parts, end to end, packed part by part."""
+    cuts = np.cumsum([0, *map(len, parts)]).tolist()
+    return [pack(values[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _mark_shared(lists: pa.Table) -> pa.Table:
+    """Which fingerprints of one bucket are listed more than once."""
+    prints = [unpack_keys(p) for p in lists["prints"].to_pylist()]
+    _, which, times = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
+    return pa.table({"block": lists["block"], "bucket": lists["bucket"],
+                     "shared": pa.array(_cut((times[which] > 1).astype("u1"), prints), pa.binary())})
+
+
+def _of_block(lists: pa.Table, block: pa.Scalar) -> pa.Table:
+    return lists.filter(pc.equal(lists["block"], block)).sort_by("bucket")
+
+
+def _joined(packed: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(p, kind) for p in packed.to_pylist())])
+
+
+def _list_shared(blocks: pa.Table, marks: pa.Table, order: int, buckets: int) -> pa.Table:
+    """Full keys and counts of the n-grams that other blocks may have too."""
+    parts = []
+    for row in range(blocks.num_rows):
+        keys, counts = _count_grams(_words(*(blocks[c][row].as_py() for c in ("bounds", "distinct", "numbers"))), order)
+        own, ranges = _of_block(marks, blocks["block"][row]), _ranges(keys, buckets)
+        shared = _joined(own["shared"], "u1").astype(bool)
+        parts.append(pa.table({
+            "bucket": own["bucket"], "block": own["block"], "shared": own["shared"],
+            "grams": pa.array([pack_keys(keys[a:b][shared[a:b]]) for _, a, b in ranges], pa.binary()),
+            "counts": pa.array([pack(counts[a:b][shared[a:b]].astype("<u4")) for _, a, b in ranges], pa.binary())}))
+    return pa.concat_tables(parts)
 
 
 def _add_up(lists: pa.Table) -> pa.Table:
     """The count table of one bucket, looked up for each block's n-grams."""
     grams = [unpack_keys(g) for g in lists["grams"].to_pylist()]
-    counts = np.concatenate([unpack(c, "<u4") for c in lists["counts"].to_pylist()])
     _, which = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(which, counts)[which].astype("<i8") if len(which) else np.zeros(0, "<i8")
-    cuts = np.cumsum([0, *map(len, grams)]).tolist()
-    return pa.table({"block": lists["block"], "bucket": lists["bucket"],
-                     "totals": pa.array([pack(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    totals = np.bincount(which, _joined(lists["counts"], "<u4"))[which].astype("<i8")
+    return pa.table({"block": lists["block"], "bucket": lists["bucket"], "shared": lists["shared"],
+                     "totals": pa.array(_cut(totals, grams), pa.binary())})
 
 
 def backoff_scores(words: Words, totals: list[np.ndarray], firsts: list[np.ndarray], n_words: int,
@@ -119,8 +167,10 @@ def _score(blocks: pa.Table, lists: pa.Table, order: int, n_words: int, backoff:
     for row in range(blocks.num_rows):
         words = _words(*(blocks[c][row].as_py() for c in ("bounds", "distinct", "numbers")))
         grams = [windows(words, n) for n in range(1, order + 1)]
-        _, which = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True)
-        totals = np.concatenate([unpack(t, "<i8") for t in lists.sort_by("bucket")["totals"].to_pylist()])[which]
+        _, which, counts = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True, return_counts=True)
+        own = _of_block(lists, blocks["block"][row])
+        counts[_joined(own["shared"], "u1").astype(bool)] = _joined(own["totals"], "<i8")
+        totals = counts[which]
         cuts = np.cumsum([0, *(len(k) for k, _ in grams)])
         scores = backoff_scores(words, [totals[a:b] for a, b in zip(cuts, cuts[1:])], [f for _, f in grams],
                                 n_words, backoff, least)
@@ -140,15 +190,21 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, least
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stored(docs.mapInArrow(
-        _blocks, f"block long, n_words long, doc_ids array<{kind}>, bounds binary, distinct binary, numbers binary"),
-        "word-blocks")
+    blocks = stored_together(docs.mapInArrow(
+        _blocks, f"shelf long, block long, n_words long, doc_ids array<{kind}>, bounds binary, distinct binary, "
+                 "numbers binary"), "word-blocks", "shelf")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(1, -(-n_words * order // GRAMS_PER_BUCKET))
-    totals = (blocks.select("block", "bounds", "distinct", "numbers")
-              .mapInArrow(lambda b: _list_grams(b, order, buckets),
-                          "bucket int, block long, grams binary, counts binary")
-              .groupBy("bucket").applyInArrow(_add_up, "block long, bucket int, totals binary"))
-    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    bits = min(64, (n_words * order).bit_length() + 3)
+    by_shelf = F.shiftright("block", SHELF_BITS).alias("shelf")
+    marks = (blocks.select("block", "bounds", "distinct", "numbers")
+             .mapInArrow(lambda b: _list_prints(b, order, buckets, bits), "bucket int, block long, prints binary")
+             .groupBy("bucket").applyInArrow(_mark_shared, "block long, bucket int, shared binary"))
+    totals = (blocks.groupBy("shelf").cogroup(marks.select("*", by_shelf).groupBy("shelf"))
+              .applyInArrow(lambda b, m: _list_shared(b, m, order, buckets),
+                            "bucket int, block long, shared binary, grams binary, counts binary")
+              .groupBy("bucket").applyInArrow(_add_up, "block long, bucket int, shared binary, totals binary")
+              .select("*", by_shelf))
+    scored = blocks.groupBy("shelf").cogroup(totals.groupBy("shelf")).applyInArrow(
         lambda b, t: _score(b, t, order, n_words, backoff, least), f"doc_id {kind}, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -20,6 +20,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_together(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Like :func:`stored`, in buckets by ``column``: grouping the rows by it later moves none of them.
+
+    The table's name is only needed to write buckets and is dropped at once; its files stay.
+    """
+    spark, key = df.sparkSession, uuid.uuid4().hex
+    table = f"{name.replace('-', '_')}_{key}"
+    (df.write.format("parquet").option("path", f"{shared_dir(spark)}/llm/{name}-{key}")
+     .bucketBy(task_count(spark), column).saveAsTable(table))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of partitions for a shuffle of the session's usual size."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -252,7 +252,8 @@ def test_nearest_neighbours(spark):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_language_model_scores(docs, texts, empty, order):
+def test_language_model_scores(docs, texts, empty, order, monkeypatch):
+    monkeypatch.setattr(language_model, "GRAMS_PER_BUCKET", 500)  # several ranges of n-grams
     words = [SPLIT.findall((t or "").translate(LOWER)) for t in texts]
     counts = Counter(tuple(w[i:i + n]) for w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
     total = sum(map(len, words))
