@@ -279,6 +279,12 @@ def test_two_words_of_history_count_unless_told_otherwise(spark):
     assert found[1] == pytest.approx(math.log(2 / 12) + math.log(2 / 2) + math.log(2 / 2))
 
 
+def test_texts_without_words_score_nothing(spark):
+    table = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
+    found = {tuple(r) for r in language_model.score_documents(table).collect()}
+    assert found == {(k, 0, 0.0, None) for k in (1, 2, 3)}
+
+
 def test_languages(spark):
     rng = random.Random(4)
     sounds = {"north": "ak ol und ver ist", "south": "ra mi elo que sta"}
