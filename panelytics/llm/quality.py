@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelytics.llm.samples import hashed_share, sample_texts
 from panelytics.llm.scan import NOT_SPACE, TextSlice, find_words, mix, text_slices, windows
 
 FEATURES = 12
@@ -104,34 +105,52 @@ class LineField:
     stay: float
 
 
+def _times(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Products of 2 x 2 matrices, shape (2, 2, n), each divided by its largest entry."""
+    product = one[:, :1] * other[:1] + one[:, 1:] * other[1:]
+    return product / product.max(axis=(0, 1))
+
+
+def running_products(steps: np.ndarray) -> np.ndarray:
+    """The product of the first 1, 2, ... n matrices, up to a factor.
+
+    Neighbours are multiplied in pairs, again and again: n matrices take log n rounds.
+    """
+    n = steps.shape[2]
+    if n < 2:
+        return steps
+    products = np.empty_like(steps)
+    products[:, :, 1::2] = running_products(_times(steps[:, :, :n - 1:2], steps[:, :, 1::2]))
+    products[:, :, :1] = steps[:, :, :1]
+    products[:, :, 2::2] = _times(products[:, :, 1:n - 1:2], steps[:, :, 2::2])
+    return products
+
+
 def marginals(good: np.ndarray, stay: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's chance of being good, and of being labelled as the line before it.
 
-    ``good`` is the score of the label good (bad scores 0).  All chains advance
-    together, one line a step; those that have ended drop out.
+    ``good`` is the score of the label good (bad scores 0).  The step from one line to
+    the next is a matrix over both lines' labels.  At the first line of a document it
+    forgets the line before, so one pass over all lines keeps the documents apart.
     """
-    n_lines = np.diff(bounds)
-    chains = np.argsort(-n_lines, kind="stable")
-    starts, left = bounds[:-1][chains], n_lines[chains]
-    steps = int(left[0]) if len(left) else 0
-    scores = np.column_stack([np.zeros(len(good)), good])
-    bonus = np.array([[stay, 0.0], [0.0, stay]])
-    forward, backward = scores.copy(), np.zeros_like(scores)
-    alive = np.searchsorted(-left, -np.arange(steps), side="left")
-    for t in range(1, steps):
-        at = starts[:alive[t]] + t
-        forward[at] += np.logaddexp.reduce(forward[at - 1][:, :, None] + bonus, axis=1)
-    for t in range(steps - 1, 0, -1):
-        at = starts[:alive[t]] + t
-        backward[at - 1] = np.logaddexp.reduce((backward[at] + scores[at])[:, None, :] + bonus, axis=2)
-    joint = forward + backward
-    norm = np.logaddexp(joint[:, 0], joint[:, 1])
+    if not len(good):
+        return np.zeros(0), np.zeros(0)
+    first = bounds[:-1][np.diff(bounds) > 0]
+    weights = np.exp(np.stack([np.zeros(len(good)), good]) - np.maximum(good, 0))
+    change = np.full((2, 2, len(good)), np.exp(-max(stay, 0)))
+    change[[0, 1], [0, 1]] = np.exp(stay - max(stay, 0))
+    change[:, :, first] = 1
+    steps = change * weights
+    forward = running_products(steps).sum(axis=0)
+    backward = np.ones((2, len(good)))
+    # From the last line back, the steps are multiplied in reverse order.
+    backward[:, :-1] = running_products(steps.transpose(1, 0, 2)[:, :, :0:-1]).sum(axis=0)[:, ::-1]
+    joint = forward * backward
     same = np.zeros(len(good))
-    if len(good) > 1:
-        pairs = forward[:-1] + scores[1:] + backward[1:] + stay - norm[1:, None]
-        same[1:] = np.exp(np.minimum(pairs, 0)).sum(axis=1)
-        same[bounds[:-1][n_lines > 0]] = 0
-    return np.exp(joint[:, 1] - norm), same
+    pairs = forward[:, None, :-1] * steps[:, :, 1:] * backward[None, :, 1:]
+    same[1:] = (pairs[0, 0] + pairs[1, 1]) / pairs.sum(axis=(0, 1))
+    same[first] = 0
+    return joint[1] / joint.sum(axis=0), same
 
 
 def fit(lines: Lines, labels: np.ndarray, rounds: int = 300) -> LineField:
@@ -155,15 +174,22 @@ def fit(lines: Lines, labels: np.ndarray, rounds: int = 300) -> LineField:
     return LineField(weights, float(stay))
 
 
-def learn(labelled: DataFrame, documents: int = 3000) -> LineField:
-    """Train on all lines of (text, quality) rows, quality 0 or 1, at most about ``documents`` of each.
+def learn(labelled: DataFrame, documents: int = 3000, lines: int = 1_000_000) -> LineField:
+    """Train on (text, quality) rows, quality 0 or 1.
 
-    Other labels and null texts are left out; without rows every line is as likely good as bad.
+    At most about ``documents`` different texts of each label are sampled, fewer if they
+    have more than ``lines`` lines together; texts with over a hundredth of that many are
+    not learned from.  Every line of a sampled text counts.  Other labels and null texts
+    are left out; without rows every line is as likely good as bad.
     """
-    labelled = (labelled.select(F.col("quality").cast("int").alias("quality"), "text")
-                .filter(F.col("quality").isin(0, 1) & F.col("text").isNotNull()))
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
-    sample = labelled.sampleBy("quality", {k: min(1.0, documents / n) for k, n in sizes.items()}, seed=1)
+    sample, _ = sample_texts(labelled, "quality", documents)
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    sample = sample.filter(n_lines <= lines // 100)
+    total = sample.agg(F.sum(n_lines)).first()[0] or 0
+    if total > lines:
+        # Another hash than the one that chose the sample.
+        sample = (sample.withColumn("key", F.reverse("text")).filter(hashed_share("key", lines / total))
+                  .select("quality", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
