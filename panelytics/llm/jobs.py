@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelytics.llm import (alignment, collocations, decontamination, encoding, language, language_model, licenses,
                             near_duplicates, nearest, packing, quality, token_counts, token_files, toxicity)
+from panelytics.llm.samples import hashed_share
 from panelytics.session import shared_dir
 from panelytics.sources.tables import small_side, table_path
 
@@ -42,8 +43,8 @@ def fold(folds: int, part: int) -> Column:
 
 
 def sample_labels(labels: DataFrame, rows: int = 20_000) -> DataFrame:
-    """About ``rows`` random labels, few enough to be sent to the documents instead of moving their texts."""
-    return small_side(labels.sample(min(1.0, rows / max(1, labels.count())), seed=1))
+    """Labels of about ``rows`` documents, few enough to be sent to the documents instead of moving their texts."""
+    return small_side(labels.filter(hashed_share("doc_id", min(1.0, rows / max(1, labels.count())))))
 
 
 def labelled_documents(spark: SparkSession, root: str, held_out: Column) -> DataFrame:

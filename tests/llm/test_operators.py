@@ -322,6 +322,19 @@ def test_toxic_clauses():
     assert score("She said no. You are scum!") > 0.9  # reported speech ends with its clause
 
 
+def test_toxic_clauses_are_read_as_meant():
+    score = toxicity.Grammar({s: 1.9 for s in toxicity.INSULT_STEMS}).score
+    # A comma ends what a negation reaches.
+    assert score("No, you idiot!") > 0.9 and score("I never liked you, moron") > 0.9
+    # A threat needs an intent and somebody it is for.
+    assert score("You can shoot her an email") == score("She beat them at chess") == 0
+    assert score("Ich werde dich töten") > 0.3 and score("We're going to hurt all of them") > 0.3
+    # A quotation lasts until it is closed or its line ends.
+    assert score('She said "go home. You are an idiot."') < 0.3
+    assert score('"Go home." You are an idiot.') > 0.9 and score('A 5" pipe "is.\nYou are an idiot.') > 0.9
+    assert score("") == score("?!") == score('"') == 0
+
+
 def test_toxic_stems_are_learned(spark):
     rng = random.Random(6)
     plain = lambda: " ".join("".join(rng.choices("bcdfglmnprst", k=4)) for _ in range(20))
@@ -332,6 +345,16 @@ def test_toxic_stems_are_learned(spark):
     found = dict(asked.select("k", toxicity.toxicity(asked["text"], stems)).collect())
     assert found[0] > 0.3 and found[1] == found[2] == found[3] == 0
     assert set(toxicity.learn_stems(table.limit(0))) == set(toxicity.INSULT_STEMS)
+    # A sample of the texts is the same however they are partitioned.
+    assert toxicity.learn_stems(table.repartition(5), 20) == toxicity.learn_stems(table.coalesce(1), 20)
+
+
+def test_short_stems_are_learned_in_east_asian_scripts(spark):
+    # Words made up for the test.
+    rows = [(f"{chr(0xAC00 + k)} 뷁뷁{chr(0xAD00 + k)} {chr(0xAE00 + k)}", 1) for k in range(20)]
+    rows += [(f"{chr(0xAC00 + k)} {chr(0xAE00 + k)}", 0) for k in range(20)]
+    stems = toxicity.learn_stems(spark.createDataFrame(rows, "text string, toxic int"))
+    assert any(s in stems for s in ("뷁", "뷁뷁"))
 
 
 def test_line_marginals_equal_enumeration():
@@ -346,6 +369,29 @@ def test_line_marginals_equal_enumeration():
     assert chances[3] == pytest.approx(1 / (1 + math.exp(-0.5))) and same[0] == same[3] == 0
 
 
+def test_line_marginals_of_very_many_and_very_sure_lines():
+    n = 200_000
+    good = np.where(np.arange(n) % 1000 < 500, 900.0, -900.0)
+    chances, same = quality.marginals(good, 2.0, np.array([0, 0, n, n]))
+    assert ((chances > 0.5) == (good > 0)).all() and np.isfinite(same).all()
+    chances, same = quality.marginals(np.zeros(n), 1.5, np.array([0, n]))
+    assert chances == pytest.approx(np.full(n, 0.5))
+    assert same[1:] == pytest.approx(np.full(n - 1, 1 / (1 + math.exp(-1.5))))
+    assert [len(v) for v in quality.marginals(np.zeros(0), 1.0, np.array([0, 0]))] == [0, 0]
+
+
+def test_quality_is_learned_from_a_bounded_number_of_lines(spark):
+    # Good and bad lines made up for the test.
+    rows = [("A plain sentence of words.\n" * (1 + k % 3) + str(k), 1) for k in range(40)]
+    rows += [("$$$ ### BUY @@@ %%%\n" * (1 + k % 3) + str(k), 0) for k in range(40)]
+    table = spark.createDataFrame([*rows, (None, 1), ("text", None)], "text string, quality int")
+    asked = spark.createDataFrame([(0, "One more sentence of words."), (1, "### $$$ @@@ NOW"), (2, None), (3, " ")], "k int, text string")
+    for most in (1_000_000, 1000):
+        field = quality.learn(table, lines=most)
+        found = dict(asked.select("k", quality.quality(asked["text"], field)).collect())
+        assert found[0] > 0.7 > 0.3 > found[1] and found[2] == found[3] == 0
+
+
 def test_quality_separates_junk(spark):
     rng = random.Random(7)
     line = lambda: " ".join(rng.choices(["alder", "birch", "cedar", "elm", "fir", "oak"], k=9)) + "."
