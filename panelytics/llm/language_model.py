@@ -46,7 +46,7 @@ def unpack(content: bytes, kind: str) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending 64-bit keys, kept as the gaps between them."""
+    """64-bit keys, kept as the gaps between them; the more of them ascend, the smaller."""
     return pack(np.diff(keys, prepend=keys.dtype.type(0)).astype("<u8"))
 
 
@@ -54,6 +54,17 @@ def unpack_keys(content: bytes) -> np.ndarray:
     return np.cumsum(unpack(content, "<u8"), dtype=np.uint64)
 
 
+def pack_flags(flags: np.ndarray) -> bytes:
+    """Booleans, one bit each before compression."""
+    return len(flags).to_bytes(8, "little") + pack(np.packbits(flags))
+
+
+def unpack_flags(contents: list[bytes]) -> np.ndarray:
+    """The booleans of several lists that :func:`pack_flags` packed, end to end."""
+    return np.concatenate([np.zeros(0, bool), *(
+        np.unpackbits(unpack(c[8:], "u1"), count=int.from_bytes(c[:8], "little")).astype(bool) for c in contents)])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as word numbers, with the keys of the block's distinct words."""
     block = TaskContext.get().partitionId() << 32
@@ -61,7 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch.column(1), BLOCK_BYTES):
             words = find_words(part, NOT_SPACE)
             distinct, numbers, counts = np.unique(words.keys, return_inverse=True, return_counts=True)
-            # Frequent words get small numbers.
+            # Frequent words get small numbers; the keys of equally frequent ones ascend.
             order = np.argsort(-counts, kind="stable")
             ranks = np.empty(len(order), np.uint32)
             ranks[order] = np.arange(len(order))
@@ -71,13 +82,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_words": pa.array([len(numbers)], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
                 "bounds": pa.array([pack(words.bounds.astype("<i8"))], pa.binary()),
-                "distinct": pa.array([distinct[order].astype("<u8").tobytes()], pa.binary()),
+                "distinct": pa.array([pack_keys(distinct[order])], pa.binary()),
                 "numbers": pa.array([pack(ranks[numbers].astype("<u4"))], pa.binary())})
             block += 1
 
 
 def _words(bounds: bytes, distinct: bytes, numbers: bytes) -> Words:
-    return Words(np.frombuffer(distinct, "<u8")[unpack(numbers, "<u4")], unpack(bounds, "<i8"))
+    return Words(unpack_keys(distinct)[unpack(numbers, "<u4")], unpack(bounds, "<i8"))
 
 
 def _count_grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +115,9 @@ def _list_prints(batches: Iterator[pa.RecordBatch], order: int, buckets: int, bi
                 "prints": pa.array([pack_keys(prints[a:b]) for _, a, b in ranges], pa.binary())})
 
 
-def _cut(values: np.ndarray, parts: list[np.ndarray]) -> list[bytes]:
-    """Values of all parts, end to end, packed part by part."""
-    cuts = np.cumsum([0, *map(len, parts)]).tolist()
-    return [pack(values[a:b]) for a, b in zip(cuts, cuts[1:])]
+def _cut(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    """Values of all parts, given end to end, part by part."""
+    return np.split(values, np.cumsum([len(p) for p in parts])[:-1])
 
 
 def _mark_shared(lists: pa.Table) -> pa.Table:
@@ -115,7 +125,7 @@ def _mark_shared(lists: pa.Table) -> pa.Table:
     prints = [unpack_keys(p) for p in lists["prints"].to_pylist()]
     _, which, times = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
     return pa.table({"block": lists["block"], "bucket": lists["bucket"],
-                     "shared": pa.array(_cut((times[which] > 1).astype("u1"), prints), pa.binary())})
+                     "shared": pa.array([*map(pack_flags, _cut(times[which] > 1, prints))], pa.binary())})
 
 
 def _of_block(lists: pa.Table, block: pa.Scalar) -> pa.Table:
@@ -132,7 +142,7 @@ def _list_shared(blocks: pa.Table, marks: pa.Table, order: int, buckets: int) ->
     for row in range(blocks.num_rows):
         keys, counts = _count_grams(_words(*(blocks[c][row].as_py() for c in ("bounds", "distinct", "numbers"))), order)
         own, ranges = _of_block(marks, blocks["block"][row]), _ranges(keys, buckets)
-        shared = _joined(own["shared"], "u1").astype(bool)
+        shared = unpack_flags(own["shared"].to_pylist())
         parts.append(pa.table({
             "bucket": own["bucket"], "block": own["block"], "shared": own["shared"],
             "grams": pa.array([pack_keys(keys[a:b][shared[a:b]]) for _, a, b in ranges], pa.binary()),
@@ -146,7 +156,7 @@ def _add_up(lists: pa.Table) -> pa.Table:
     _, which = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(which, _joined(lists["counts"], "<u4"))[which].astype("<i8")
     return pa.table({"block": lists["block"], "bucket": lists["bucket"], "shared": lists["shared"],
-                     "totals": pa.array(_cut(totals, grams), pa.binary())})
+                     "totals": pa.array([*map(pack, _cut(totals, grams))], pa.binary())})
 
 
 def backoff_scores(words: Words, totals: list[np.ndarray], firsts: list[np.ndarray], n_words: int,
@@ -169,7 +179,7 @@ def _score(blocks: pa.Table, lists: pa.Table, order: int, n_words: int, backoff:
         grams = [windows(words, n) for n in range(1, order + 1)]
         _, which, counts = np.unique(np.concatenate([k for k, _ in grams]), return_inverse=True, return_counts=True)
         own = _of_block(lists, blocks["block"][row])
-        counts[_joined(own["shared"], "u1").astype(bool)] = _joined(own["totals"], "<i8")
+        counts[unpack_flags(own["shared"].to_pylist())] = _joined(own["totals"], "<i8")
         totals = counts[which]
         cuts = np.cumsum([0, *(len(k) for k, _ in grams)])
         scores = backoff_scores(words, [totals[a:b] for a, b in zip(cuts, cuts[1:])], [f for _, f in grams],
