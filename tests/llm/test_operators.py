@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -72,6 +73,20 @@ def test_piece_encoder_equals_the_tokenizer(tokenizer):
             assert ids[bounds[k]:bounds[k + 1]].tolist() == ids_of(tokenizer, made[part.first + k])
 
 
+def test_piece_encoder_keeps_known_pieces_in_little_memory():
+    rng = random.Random(2)
+    codec = encoding.PieceEncoder(encoding.read_tokenizer(tokenizer_path()))
+    made = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n)) for n in (20_000, 60_000)]
+    first, *parts = text_slices(pa.array(made), 100_000)
+    codec.encode(first)
+    tracemalloc.start()
+    for part in parts:
+        codec.encode(part)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 80 * 60_000
+
+
 def test_token_counts(docs, texts, tokenizer, empty):
     spec = encoding.read_tokenizer(tokenizer_path())
     for frequent in (2, 1000):
