@@ -41,23 +41,28 @@ def _window(df: DataFrame, column: str, after: int | None, upto: int | None) ->
     return df.where(cond)
 
 
-def _touched(feed: DataFrame, stamp: str, year: F.Column, after: int | None,
-             upto: int | None) -> DataFrame:
-    """Years of rows delivered in (after, upto] and of all versions of their ids delivered earlier."""
-    new = _window(feed, stamp, after, upto)
-    seen = _window(feed, stamp, None, upto)
-    ids = new.select("id").distinct()
-    return (seen.join(ids, "id", "left_semi").select(year.alias("year"))
-            .where(F.col("year").isNotNull()).distinct())
+def _delivered(feed: DataFrame, stamp: str, upto: int | None) -> DataFrame:
+    """All versions delivered up to ``upto``; rows without an id have none."""
+    return _window(feed, stamp, None, upto).where("id IS NOT NULL")
+
 
+def _touched(feed: DataFrame, stamp: str, year: F.Column, after: int | None,
+             upto: int | None) -> set[int]:
+    """Years of rows delivered in (after, upto] and of all versions of their ids delivered earlier.
 
-def _current_in_years(feed: DataFrame, stamp: str, year: F.Column, years: DataFrame,
-                      upto: int | None, current_fn) -> DataFrame:
-    """Current versions (as of ``upto``) of the ids that have a version in ``years``."""
-    seen = _window(feed, stamp, None, upto)
-    ids = (seen.select("id", year.alias("year")).join(F.broadcast(years), "year", "left_semi")
-           .select("id").distinct())
-    return current_fn(seen.join(ids, "id", "left_semi"))
+    Only rows of years without any new row are matched by id, as the other years are known to be touched.
+    """
+    seen = _delivered(feed, stamp, upto).select("id", stamp, year.alias("year"))
+    is_new = F.lit(True) if after is None else F.col(stamp) > F.timestamp_micros(F.lit(after))
+    renewed = {r["year"]: r["renewed"] for r in seen.where("year IS NOT NULL").groupBy("year")
+               .agg(F.max(is_new).alias("renewed")).collect()}  # bounded by the calendar
+    touched = {y for y, new in renewed.items() if new}
+    others = sorted(renewed.keys() - touched)
+    if others:
+        earlier = seen.where(F.col("year").isin(others)).select("id", "year")
+        ids = seen.where(is_new).select("id")
+        touched |= {r["year"] for r in earlier.join(ids, "id", "left_semi").select("year").distinct().collect()}
+    return touched
 
 
 def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
@@ -85,22 +90,18 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
     if w_after is not None and w_hi is not None and w_hi < w_after:
         w_hi = w_after
 
-    touched = (_touched(prices, "recorded_at", price_year, p_after, p_hi)
-               .unionByName(_touched(payroll, "published_at", wage_year, w_after, w_hi))
-               .distinct())
-    years = sorted(r["year"] for r in touched.collect())  # bounded by the calendar
+    years = sorted(_touched(prices, "recorded_at", price_year, p_after, p_hi)
+                   | _touched(payroll, "published_at", wage_year, w_after, w_hi))
 
     if commit is not None and not years and (p_hi, w_hi) == (p_after, w_after):
         return {"years": [], "prices": p_hi, "payroll": w_hi}
 
     year_df = spark.createDataFrame([(y,) for y in years], "year int")
-    cur_prices = _current_in_years(prices, "recorded_at", price_year, year_df, p_hi,
-                                   lambda df: cleaning.current_prices(df, with_note=False))
+    cur_prices = cleaning.current_prices(_delivered(prices, "recorded_at", p_hi), with_note=False)
     clean_p = (cleaning.clean_prices(cur_prices, categories)
                .join(F.broadcast(year_df.withColumnRenamed("year", "price_year")), "price_year",
                      "left_semi"))
-    cur_payroll = _current_in_years(payroll, "published_at", wage_year, year_df, w_hi,
-                                    cleaning.current_payroll)
+    cur_payroll = cleaning.current_payroll(_delivered(payroll, "published_at", w_hi))
     clean_w = (cleaning.clean_payroll(cur_payroll, industries, value_types, calculations)
                .join(F.broadcast(year_df.withColumnRenamed("year", "payroll_year")),
                      "payroll_year", "left_semi"))

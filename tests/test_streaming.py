@@ -163,6 +163,16 @@ def test_refresh_in_runs_with_an_interrupted_run_equals_full_build(spark, small_
     assert as_rows(stored) == as_rows(full)
 
 
+def test_refresh_merges_each_feed_in_one_pass(spark, small_root, scratch, monkeypatch):
+    names = ["prices", "payroll", "categories", "industries", "value_types", "calculations"]
+    written = []
+    monkeypatch.setattr(refresh, "write_partitions", lambda df, *args, **kwargs: written.append(df))
+    refresh.refresh_mart(spark, *(read_table(spark, small_root, n) for n in names), f"{scratch}/mart")
+    plan = written[0]._jdf.queryExecution().analyzed().toString().splitlines()
+    for stamp in ("recorded_at#", "published_at#"):
+        assert sum("Relation [" in line and stamp in line for line in plan) == 1
+
+
 def test_refresh_writes_only_touched_years_and_drops_emptied_ones(spark, scratch):
     tables = golden_tables()
     root = f"{scratch}/mart"
