@@ -11,11 +11,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelytics.llm import alignment, collocations, jobs, licenses
+from panelytics.llm.scan import text_slices
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOCS = "doc_id long, text string, lang string, `meta.url` string"
@@ -164,5 +166,21 @@ def test_token_links_equal_those_of_whole_texts(spark, monkeypatch, shared):
     assert {r["doc_id"] for r in rows if r["groups_sha256"] == ""} == {5, 6, 8}
 
 
+def test_encoders_that_forget_pieces_give_the_same_tokens(monkeypatch):
+    texts = pa.array([" " + t for t in ODD_TEXTS if t] * 3)
+    encoders = alignment.ByteTokens(jobs.byte_bpe()), alignment.SentencePieces(jobs.piece_bpe())
+
+    def token_ids():
+        slices = [alignment.Aligned(part, encoders) for part in text_slices(texts, 30)]
+        return [[ids.tolist() for ids in found.ids] for found in slices]
+
+    expected = token_ids()
+    known = [len(codec.keys) for codec in encoders]
+    for kind in (alignment.ByteTokens, alignment.SentencePieces):
+        monkeypatch.setattr(kind, "most_pieces", 5)
+    assert token_ids() == expected
+    assert all(len(codec.keys) < n for codec, n in zip(encoders, known))
+
+
 def test_no_texts_have_no_tokens_to_align(spark):
     assert alignment.align_tokens(frame(spark, []), jobs.byte_bpe(), jobs.piece_bpe()).collect() == []
