@@ -46,22 +46,26 @@ def _delivered(feed: DataFrame, stamp: str, upto: int | None) -> DataFrame:
     return _window(feed, stamp, None, upto).where("id IS NOT NULL")
 
 
+def _latest(feed: DataFrame, stamp: str, after: int | None) -> int | None:
+    """Time of the newest delivery; earlier ones are read only if nothing came after ``after``."""
+    newest = F.max(F.unix_micros(stamp))
+    return _window(feed, stamp, after, None).agg(newest).first()[0] or feed.agg(newest).first()[0]
+
+
 def _touched(feed: DataFrame, stamp: str, year: F.Column, after: int | None,
              upto: int | None) -> set[int]:
     """Years of rows delivered in (after, upto] and of all versions of their ids delivered earlier.
 
-    Only rows of years without any new row are matched by id, as the other years are known to be touched.
+    Earlier rows are matched by id only in years without any new row, as the other years are known to be touched.
     """
-    seen = _delivered(feed, stamp, upto).select("id", stamp, year.alias("year"))
-    is_new = F.lit(True) if after is None else F.col(stamp) > F.timestamp_micros(F.lit(after))
-    renewed = {r["year"]: r["renewed"] for r in seen.where("year IS NOT NULL").groupBy("year")
-               .agg(F.max(is_new).alias("renewed")).collect()}  # bounded by the calendar
-    touched = {y for y, new in renewed.items() if new}
-    others = sorted(renewed.keys() - touched)
-    if others:
-        earlier = seen.where(F.col("year").isin(others)).select("id", "year")
-        ids = seen.where(is_new).select("id")
-        touched |= {r["year"] for r in earlier.join(ids, "id", "left_semi").select("year").distinct().collect()}
+    new = _window(feed, stamp, after, upto).where("id IS NOT NULL").select("id", year.alias("year"))
+    found = {r["year"] for r in new.select("year").distinct().collect()}  # bounded by the calendar
+    touched = found - {None}
+    if after is not None and found:
+        earlier = (_delivered(feed, stamp, after).select("id", year.alias("year"))
+                   .where(F.col("year").isNotNull() & ~F.col("year").isin(sorted(touched))))
+        touched |= {r["year"] for r in earlier.join(new.select("id"), "id", "left_semi")
+                    .select("year").distinct().collect()}
     return touched
 
 
@@ -81,10 +85,8 @@ def refresh_mart(spark: SparkSession, prices: DataFrame, payroll: DataFrame,
     price_year = year_utc("date_from")
     wage_year = F.col("payroll_year")
 
-    p_hi = prices_upto if prices_upto is not None else prices.agg(
-        F.max(F.unix_micros("recorded_at"))).first()[0]
-    w_hi = payroll_upto if payroll_upto is not None else payroll.agg(
-        F.max(F.unix_micros("published_at"))).first()[0]
+    p_hi = prices_upto if prices_upto is not None else _latest(prices, "recorded_at", p_after)
+    w_hi = payroll_upto if payroll_upto is not None else _latest(payroll, "published_at", w_after)
     if p_after is not None and p_hi is not None and p_hi < p_after:
         p_hi = p_after
     if w_after is not None and w_hi is not None and w_hi < w_after:

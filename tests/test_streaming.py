@@ -173,6 +173,39 @@ def test_refresh_merges_each_feed_in_one_pass(spark, small_root, scratch, monkey
         assert sum("Relation [" in line and stamp in line for line in plan) == 1
 
 
+def test_refresh_finds_touched_years_without_reading_deliveries_twice(spark, scratch, monkeypatch):
+    """Each scan takes either the new deliveries or the earlier ones."""
+    day = [ts(2010, 1, d) for d in range(1, 8)]
+    rows = [price_row(1, 1.0, 1, ts(2005), recorded=day[0]), price_row(2, 1.0, 1, ts(2006), recorded=day[0]),
+            price_row(3, 1.0, 1, ts(2007), recorded=day[1]), price_row(4, 1.0, 1, ts(2004), recorded=day[1]),
+            price_row(None, 1.0, 1, ts(2003), recorded=day[1]),
+            # New: a copy, an id that moves to another year, one that loses its date, and rows without an id.
+            price_row(1, 1.0, 1, ts(2005), recorded=day[3]), price_row(1, 1.0, 1, ts(2005), recorded=day[3]),
+            price_row(2, 1.0, 1, ts(2008), recorded=day[4]), (3, 1.0, 1, None, None, None, day[4], None),
+            price_row(None, 1.0, 1, ts(2002), recorded=day[4]), price_row(5, 1.0, 1, ts(2009), recorded=day[6])]
+    frames(spark, {"prices": rows})["prices"].write.parquet(f"{scratch}/prices")
+    prices = spark.read.parquet(f"{scratch}/prices")
+    after, upto = (int(day[k].timestamp()) * 1_000_000 for k in (2, 5))
+    plans, collect = [], type(prices).collect
+    monkeypatch.setattr(type(prices), "collect", lambda df: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), collect(df))[1])
+    year = F.year("date_from")
+    assert refresh._touched(prices, "recorded_at", year, after, upto) == {2005, 2006, 2007, 2008}
+    scans = [part.rpartition("Filter ")[2] for plan in plans for part in plan.split("Relation [")[:-1]]
+    assert scans
+    for kept in scans:
+        assert ("> 2010-01-03" in kept) != ("<= 2010-01-03" in kept), kept
+    assert refresh._touched(prices, "recorded_at", year, None, after) == {2004, 2005, 2006, 2007}
+    assert refresh._touched(prices, "recorded_at", year, upto + 2 * 86_400_000_000, None) == set()
+
+
+def test_the_newest_delivery_is_known_also_without_new_rows(spark):
+    prices = frames(spark, {"prices": [price_row(1, 1.0, 1, ts(2005), recorded=ts(2010))]})["prices"]
+    newest = int(ts(2010).timestamp()) * 1_000_000
+    assert [refresh._latest(prices, "recorded_at", after) for after in (None, newest - 1, newest)] == [newest] * 3
+    assert refresh._latest(prices.limit(0), "recorded_at", newest) is None
+
+
 def test_refresh_writes_only_touched_years_and_drops_emptied_ones(spark, scratch):
     tables = golden_tables()
     root = f"{scratch}/mart"
