analysis_catalog: compute the shared yearly tables once

Symptom: Views that start from the same yearly wages or prices each worked them out again from all clean rows, and so did the stored tables.
Evidence: The event log showed 7 scans of the cached clean prices and 8 of the cached clean payroll rows, 1,133 MB of input and cache in all.
Fix: Yearly prices, yearly product prices and wages by label are kept while the tables are written and the views counted. They have a few rows per year and code, however large the feeds are.
Effect: at 1 GB of input CPU 1063 -> 904 s, shuffle 2.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 6.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4516 -> 3179 s, shuffle 13.21 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 83.18 -> 37.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1130 -> 827 s, shuffle 2.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 6.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -671,10 +671,12 @@ def analysis_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Store the four result tables, name the nine views, and report what each holds when read by name.
 
     Both feeds are merged once; their clean rows are kept (memory, spilling to disk) while
-    the tables are written and the views counted.
+    the tables are written and the views counted.  So are the yearly prices and wages that
+    several tables and views start from, which have a few rows per year and code.
     """
     p = Panel(spark, root)
-    clean = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (p.clean_prices, p.clean_payroll)]
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (p.clean_prices, p.clean_payroll)]
+    kept += [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (p.annual_prices, p.product_prices, p.wages_by_label)]
     try:
         tables = {"mart": p.mart, "macro": p.macro,
                   "wage_change_mart": marts.wage_change_mart(p.product_prices, p.wage_changes),
@@ -683,7 +685,7 @@ def analysis_catalog(spark: SparkSession, root: str) -> DataFrame:
             p.store(tables[name], name)
         return p.store(_catalog(p).summary(), "catalog_summary")
     finally:
-        for df in clean:
+        for df in reversed(kept):
             df.unpersist()
 
 

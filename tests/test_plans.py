@@ -47,3 +47,18 @@ def test_schema_mismatch_is_rejected(spark, scratch):
     spark.createDataFrame([(1, "x")], "id string, value string").write.parquet(f"{scratch}/prices.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "prices")
+
+
+def test_the_catalogue_reads_clean_rows_only_for_the_view_that_lists_them(spark, small_root, monkeypatch):
+    leaves, write = [], jobs.write_table
+
+    def store(df, table_root, **options):
+        if table_root.endswith("catalog_summary"):
+            found = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+            leaves.extend(found.apply(k).simpleString(100) for k in range(found.size()))
+        return write(df, table_root, **options)
+
+    monkeypatch.setattr(jobs, "write_table", store)
+    jobs.analysis_catalog(spark, small_root)
+    assert sum("category_code#" in leaf for leaf in leaves) == 1  # price_observations
+    assert not any("value_type_code#" in leaf for leaf in leaves)
